@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aptdeals.operators import clean, marts, reports
+from aptdeals.operators import clean, marts, reports, responses
 from aptdeals.sources.tables import Tables
 
 # Load time stamped on rows a job inserts, fixed so reruns are comparable.
@@ -129,3 +129,37 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.count_by_region(Tables(spark, data_dir).raw_trades)
+
+
+# --- responses ------------------------------------------------------------------
+
+def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.parse_responses(Tables(spark, data_dir).api_responses)
+
+
+def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.response_status(Tables(spark, data_dir).api_responses)
+
+
+def fetch_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.fetch_status_report(Tables(spark, data_dir).api_responses)
+
+
+def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.failed_requests(Tables(spark, data_dir).api_responses)
+
+
+def truncated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.truncated_pages(Tables(spark, data_dir).api_responses)
+
+
+def latest_response_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.latest_response_per_unit(Tables(spark, data_dir).api_responses)
+
+
+def withdrawn_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.withdrawn_trades(Tables(spark, data_dir).api_responses)
+
+
+def response_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.response_changes(Tables(spark, data_dir).api_responses)
