@@ -16,18 +16,12 @@ def _col(c: Column | str) -> Column:
 
 def calendar_date(year: Column, month2: Column, day2: Column) -> Column:
     """The date year-month-day when it exists on the calendar with year 1 to
-    9999, else null. month2 and day2 are already padded text; anything but
-    two digits naming a real month and day gives null (00, 32, 31 June,
-    29 February of a common year). Never throws under ANSI mode."""
-    month_ok = month2.rlike(r"^(0[1-9]|1[0-2])$")
-    day_ok = day2.rlike(r"^[0-9]{2}$")
-    year_ok = (year >= 1) & (year <= 9999)
-    y = F.when(year_ok, year).otherwise(F.lit(2000))
-    m = F.when(month_ok, month2.cast("int")).otherwise(F.lit(1))
-    d = F.when(day_ok, day2.cast("int")).otherwise(F.lit(1))
-    first = F.make_date(y, m, F.lit(1))
-    fits = (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(year_ok & month_ok & day_ok & fits, F.date_add(first, d - 1))
+    9999, else null. month2 and day2 are padded text; anything but two
+    digits naming a real month and day gives null (00, 32, 31 June,
+    29 February of a common year). Strict pattern parsing, so it never
+    throws under ANSI mode and references each part only once or twice."""
+    text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month2, day2)
+    return F.when(year.between(1, 9999), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_index(year: Column | str, month: Column | str) -> Column:

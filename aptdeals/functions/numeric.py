@@ -5,6 +5,10 @@ an optional point, and an optional exponent, after outer white space is
 removed. 'NaN', 'inf', hex, suffixed text such as '12d', '' and values that
 overflow are unparseable. Spark's own cast would accept several of those, and
 'NaN' > 0 is true in Spark, so the text is checked first.
+
+Each helper references its input as few times as possible: these expressions
+get inlined into pushed-down filters, and every extra reference repeats the
+whole parse in generated code.
 """
 
 from __future__ import annotations
@@ -16,30 +20,31 @@ from aptdeals.functions.text import strip_ws
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_INT_MIN = -2147483648
-_INT_MAX = 2147483647
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_double(c: Column | str) -> Column:
-    """The parsed double, or null when the text is not a finite plain number."""
+def plain_double(c: Column | str) -> Column:
+    """The double of plain number text (outer white space ignored), else
+    null; may be infinite when the text overflows."""
     t = strip_ws(_col(c))
-    v = F.expr("try_cast(null as double)")
-    parsed = t.try_cast("double")
-    finite = ~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf")))
-    return F.when(t.rlike(NUMBER_PATTERN) & finite, parsed).otherwise(v)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def parse_double(c: Column | str) -> Column:
+    """The parsed double, or null when the text is not a finite plain number.
+    NaN compares above every number in Spark, so one comparison drops NaN
+    and both infinities."""
+    d = plain_double(c)
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def to_int_or_zero(c: Column | str) -> Column:
     """Parsed value truncated toward zero (12.7 -> 12, -1.5 -> -1); 0 when
-    unparseable or outside the int range."""
-    d = parse_double(c)
-    t = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    in_range = (t >= F.lit(_INT_MIN)) & (t <= F.lit(_INT_MAX))
-    return F.when(d.isNotNull() & in_range, t.cast("int")).otherwise(F.lit(0))
+    unparseable or outside the int range. A double-to-int try_cast truncates
+    toward zero and is null on overflow, NaN or infinity."""
+    return F.coalesce(plain_double(c).try_cast("int"), F.lit(0))
 
 
 def to_double_or_zero(c: Column | str) -> Column:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that count as white space when stripping names and prices: the
-# Unicode white space set, plus the ASCII separators U+001C-U+001F, matching
-# what a Python str.strip() removes. Java regex syntax.
-WHITESPACE_CLASS = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
-)
-_OUTER_WS = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# Code points that count as white space when stripping names and prices:
+# the Unicode white space set plus the ASCII separators U+001C-U+001F,
+# which is exactly what a Python str.strip() removes.
+WHITESPACE_CODEPOINTS = [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
+WHITESPACE = "".join(map(chr, WHITESPACE_CODEPOINTS))
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +22,7 @@ def _col(c: Column | str) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs, newlines, no-break spaces
     included); inner spaces, case and Unicode form are kept."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def decomma(c: Column | str) -> Column:

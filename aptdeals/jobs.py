@@ -11,9 +11,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aptdeals.operators import clean, marts, reports, responses
-from aptdeals.sources.tables import Tables
+from aptdeals.operators import clean, marts, merge, reports, requests, responses
+from aptdeals.plans import loads
+from aptdeals.plans.store import TradeStore
+from aptdeals.session import fresh_folder
+from aptdeals.sources.tables import Tables, table_path
 
 # Load time stamped on rows a job inserts, fixed so reruns are comparable.
 LOAD_TS = datetime(2027, 1, 1, 0, 0, 0)
@@ -163,3 +167,101 @@ def withdrawn_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.response_changes(Tables(spark, data_dir).api_responses)
+
+
+# --- runs and requests --------------------------------------------------------------
+
+def month_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.month_range(Tables(spark, data_dir).fetch_runs)
+
+
+def refresh_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.refresh_window(Tables(spark, data_dir).fetch_runs)
+
+
+def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_grid(Tables(spark, data_dir).fetch_runs)
+
+
+def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return requests.run_audit(t.fetch_runs, t.api_responses, t.raw_trades)
+
+
+def district_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return requests.district_code_audit(t.district_codes, t.fetch_runs, t.api_responses, t.raw_trades)
+
+
+# --- loads into the stored table ----------------------------------------------------
+
+def _fresh_store(spark: SparkSession, data_dir: str):
+    return loads.fresh_store_from(spark, Tables(spark, data_dir).trade_store)
+
+
+def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed raw row upserted onto a copy of the stored table."""
+    store = _fresh_store(spark, data_dir)
+    loads.load_raw(store, Tables(spark, data_dir).raw_trades, LOAD_TS, fresh_folder(spark, "rejects"))
+    return store.read()
+
+
+def newest_batch_id(raw: DataFrame) -> int | None:
+    row = raw.agg(F.max("batch_id")).first()
+    return None if row is None else row[0]
+
+
+def merge_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest landed batch merged into a copy of the stored table."""
+    raw = Tables(spark, data_dir).raw_trades
+    store = _fresh_store(spark, data_dir)
+    batch = newest_batch_id(raw)
+    loads.load_raw(store, raw.where(F.col("batch_id") == F.lit(batch)), LOAD_TS, fresh_folder(spark, "rejects"))
+    return store.read()
+
+
+def reject_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.write_rejects(Tables(spark, data_dir).raw_trades, fresh_folder(spark, "rejects"))
+
+
+def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of the data folder, created empty only if absent."""
+    store = TradeStore(spark, table_path(data_dir, "trade_store"))
+    store.ensure()
+    return store.read()
+
+
+def land_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = fresh_folder(spark, "landing")
+    landed = loads.land_batches(loads.landed_items(Tables(spark, data_dir).api_responses), landing)
+    return landed.select("batch_id", "src_seq", *loads.RAW_FIELDS)
+
+
+def touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.touched_partitions(Tables(spark, data_dir).raw_trades)
+
+
+def batch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.batch_key_conflicts(Tables(spark, data_dir).raw_trades)
+
+
+def dong_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.dong_collisions(Tables(spark, data_dir).raw_trades)
+
+
+def price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return merge.price_corrections(t.raw_trades, t.trade_store)
+
+
+def late_reported_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.late_reported_trades(Tables(spark, data_dir).raw_trades)
+
+
+def reporting_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.reporting_lag_quantiles(Tables(spark, data_dir).raw_trades)
+
+
+def load_delta_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return merge.load_delta_report(t.raw_trades, t.trade_store)

@@ -70,28 +70,29 @@ def clean_raw(raw: DataFrame) -> DataFrame:
     def text(c: str):
         return blank_if_null(c) if c in cols else F.lit("")
 
-    month_for_date = zfill2(strip_ws(text("deal_month")))
-    day_for_date = zfill2(strip_ws(text("deal_day")))
     year = to_int_or_zero(text("deal_year"))
-    return raw.select(
+    out = [
         "src_seq",
         "batch_id",
         *(["landed_at"] if "landed_at" in cols else []),
-        F.col("lawd_cd"),
+        "lawd_cd",
         strip_ws(text("apt_name")).alias("apt_name"),
         to_int_or_zero(decomma(text("price"))).alias("price"),
         to_int_or_zero(text("build_year")).alias("build_year"),
         year.alias("deal_year"),
         zfill2(text("deal_month")).alias("deal_month"),
         zfill2(text("deal_day")).alias("deal_day"),
-        calendar_date(year, month_for_date, day_for_date).alias("deal_date"),
+        calendar_date(year, zfill2(strip_ws(text("deal_month"))), zfill2(strip_ws(text("deal_day")))).alias(
+            "deal_date"
+        ),
         to_double_or_zero(text("area")).alias("area"),
         strip_ws(text("dong")).alias("dong"),
         to_int_or_zero(text("floor")).alias("floor"),
         strip_ws(text("req_gbn")).alias("req_gbn"),
         strip_ws(text("estate_agent_sgg_nm")).alias("estate_agent_sgg_nm"),
         *[text(c).alias(c) for c in OPTIONAL_FIELDS],
-    )
+    ]
+    return raw.select(*out)
 
 
 def coerce_numerics(raw: DataFrame) -> DataFrame:
