@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aptdeals.operators import clean, marts, merge, reports, requests, responses
+from aptdeals.operators import analytics, clean, marts, merge, reports, requests, responses
 from aptdeals.plans import loads
 from aptdeals.plans.store import TradeStore
 from aptdeals.session import fresh_folder
@@ -265,3 +265,69 @@ def reporting_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_delta_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return merge.load_delta_report(t.raw_trades, t.trade_store)
+
+
+# --- analytics over the detail mart -------------------------------------------------
+
+def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.month_over_month_change(_detail(spark, data_dir))
+
+
+def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.year_over_year_change(_detail(spark, data_dir))
+
+
+def rolling_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_price_trend(_detail(spark, data_dir))
+
+
+def median_price_per_pyeong(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.median_price_per_pyeong(_detail(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_price_quantiles(_detail(spark, data_dir))
+
+
+def approx_distinct_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_complexes(_detail(spark, data_dir))
+
+
+def area_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.area_band_summary(_detail(spark, data_dir))
+
+
+def direct_trade_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.direct_trade_share(_detail(spark, data_dir))
+
+
+def agent_district_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.agent_district_flow(_detail(spark, data_dir))
+
+
+def complex_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.complex_price_history(_detail(spark, data_dir))
+
+
+def complex_record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.complex_record_highs(_detail(spark, data_dir))
+
+
+def top_complexes_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_complexes_by_volume(_detail(spark, data_dir))
+
+
+def summary_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.summary_gap_fill(_detail(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.price_outliers(_detail(spark, data_dir))
+
+
+def building_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.building_age_profile(_detail(spark, data_dir))
+
+
+def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.store_key_audit(Tables(spark, data_dir).trade_store)
