@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aptdeals.operators import analytics, clean, marts, merge, reports, requests, responses
-from aptdeals.plans import loads
+from aptdeals.plans import loads, publish
 from aptdeals.plans.store import TradeStore
 from aptdeals.session import fresh_folder
 from aptdeals.sources.tables import Tables, table_path
@@ -331,3 +331,65 @@ def building_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.store_key_audit(Tables(spark, data_dir).trade_store)
+
+
+# --- published marts and the dashboard --------------------------------------------------
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    publish.publish_marts(Tables(spark, data_dir).trade_store)
+    return publish.mart_counts(spark)
+
+
+def read_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    publish.publish_marts(Tables(spark, data_dir).trade_store)
+    return publish.read_mart(spark, publish.SUMMARY_VIEW)
+
+
+def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's KPI cards over all districts."""
+    publish.publish_marts(Tables(spark, data_dir).trade_store)
+    return publish.Dashboard(spark).kpi_cards()
+
+
+# --- backfill and refresh runs ----------------------------------------------------------
+
+# Districts the monthly refresh covers by default: the three central Seoul
+# districts the marts name.
+REFRESH_DISTRICTS = ["11110", "11140", "11170"]
+
+
+def latest_backfill_run(runs: DataFrame) -> int | None:
+    row = runs.where((F.col("run_kind") == "backfill") & (F.col("status") == "success")).agg(F.max("run_id")).first()
+    return None if row is None else row[0]
+
+
+def latest_refresh_time(runs: DataFrame):
+    row = runs.where(F.col("run_kind") == "refresh").agg(F.max("started_at")).first()
+    return None if row is None else row[0]
+
+
+def backfill_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest successful backfill run's responses loaded onto a copy of
+    the stored table, marts republished."""
+    t = Tables(spark, data_dir)
+    run = latest_backfill_run(t.fetch_runs)
+    store = _fresh_store(spark, data_dir)
+    responses = t.api_responses.where(F.col("run_id") == F.lit(run))
+    loads.load_landed_responses(
+        store, responses, fresh_folder(spark, "landing"), LOAD_TS, fresh_folder(spark, "rejects")
+    )
+    publish.publish_marts(store.read())
+    return store.read()
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly refresh as of the latest scheduled run, for the three
+    named districts, onto a copy of the stored table; marts republished."""
+    t = Tables(spark, data_dir)
+    as_of = latest_refresh_time(t.fetch_runs)
+    store = _fresh_store(spark, data_dir)
+    store.ensure()
+    chosen = loads.refresh_responses(t.api_responses, as_of, REFRESH_DISTRICTS)
+    loads.load_landed_responses(store, chosen, fresh_folder(spark, "landing"), LOAD_TS, fresh_folder(spark, "rejects"))
+    publish.publish_marts(store.read())
+    return store.read()
