@@ -18,6 +18,8 @@ from aptdeals.plans import loads, publish
 from aptdeals.plans.store import TradeStore
 from aptdeals.session import fresh_folder
 from aptdeals.sources.tables import Tables, table_path
+from aptdeals.streaming import loads as stream_loads
+from aptdeals.streaming import responses as stream_responses
 
 # Load time stamped on rows a job inserts, fixed so reruns are comparable.
 LOAD_TS = datetime(2027, 1, 1, 0, 0, 0)
@@ -393,3 +395,39 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_landed_responses(store, chosen, fresh_folder(spark, "landing"), LOAD_TS, fresh_folder(spark, "rejects"))
     publish.publish_marts(store.read())
     return store.read()
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def stream_load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_trades read as a file stream and upserted per micro-batch onto a
+    copy of the stored table."""
+    store = _fresh_store(spark, data_dir)
+    stream = stream_loads.read_landing_stream(spark, data_dir, file_glob="raw_trades.parquet")
+    stream_loads.stream_load_trades(
+        store, stream, fresh_folder(spark, "checkpoint"), fresh_folder(spark, "rejects"), LOAD_TS
+    )
+    return store.read()
+
+
+def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary table kept current while raw_trades streams in."""
+    store = _fresh_store(spark, data_dir)
+    summary_path = fresh_folder(spark, "monthly-summary")
+    stream = stream_loads.read_landing_stream(spark, data_dir, file_glob="raw_trades.parquet")
+    stream_loads.stream_monthly_summary(
+        store, stream, summary_path, fresh_folder(spark, "checkpoint"), fresh_folder(spark, "rejects"), LOAD_TS
+    )
+    return stream_loads.read_summary(spark, summary_path)
+
+
+def stream_parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """api_responses read as a file stream and parsed as responses arrive."""
+    items_path = fresh_folder(spark, "parsed-items")
+    stream = stream_responses.read_response_stream(spark, data_dir, file_glob="api_responses.parquet")
+    stream_responses.stream_parse_responses(
+        stream, items_path, fresh_folder(spark, "malformed"), fresh_folder(spark, "checkpoint")
+    )
+    return stream_responses.read_items(spark, items_path).select(
+        "response_id", "item_pos", "lawd_cd", "apt_name", "price", "deal_year", "deal_month", "deal_day", "area", "floor"
+    )

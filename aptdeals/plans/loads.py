@@ -142,3 +142,7 @@ LOAD_TRADES_SQL = load_sql("TRUE", "2027-01-01 00:00:00")
 
 # Reference SQL (DuckDB): the table after merging the newest landed batch.
 MERGE_TRADES_SQL = load_sql("batch_id = (SELECT max(batch_id) FROM raw_trades)", "2027-01-01 00:00:00")
+
+# Reference SQL (DuckDB): streaming all raw rows ends in the same table as
+# loading them at once.
+STREAM_LOAD_TRADES_SQL = LOAD_TRADES_SQL

@@ -82,14 +82,15 @@ class TradeStore:
     ) -> UpsertResult:
         """Merges a cleaned batch (see `clean_raw`) into the table.
 
-        Rows without a deal date go to `rejects_path` (appended) and are not
+        Rows without a deal date are written to `rejects_path` (replacing
+        what a previous attempt of the same load wrote there) and are not
         loaded. An empty batch writes nothing. Only partitions holding a key
         of the batch are rewritten; every other partition is untouched."""
         load_ts = load_ts or datetime.now(timezone.utc).replace(tzinfo=None)
         rejects_at = None
         if rejects_path is not None:
             rejects = cleaned.where(F.col("deal_date").isNull())
-            rejects.write.mode("append").parquet(rejects_path)
+            rejects.write.mode("overwrite").parquet(rejects_path)
             rejects_at = rejects_path
         collapsed = collapse_batch(cleaned, order)
         # The set of touched partitions is bounded by the calendar (12 per
