@@ -73,7 +73,7 @@ def land_batches(raw_batch: DataFrame, landing_path: str) -> DataFrame:
     partition overwrite replaces a batch that lands again (after a stopped
     run) instead of duplicating it. Returns the landing read back."""
     (
-        raw_batch.repartition("batch_id")
+        raw_batch.hint("rebalance", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

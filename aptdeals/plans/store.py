@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ from aptdeals.operators.merge import collapse_batch, merge_into, partition_filte
 from aptdeals.session import fresh_folder
 
 
+def rebalanced(df: DataFrame) -> DataFrame:
+    """Rows grouped by table partition for writing. The rebalance hint lets
+    adaptive execution split a partition holding a large share of the rows
+    over several tasks and merge small ones, so files stay few and no task
+    writes a hot month alone."""
+    return df.hint("rebalance", *schemas.PARTITION_COLUMNS)
+
+
 @dataclass
 class UpsertResult:
     touched: list[tuple[int, str]]
@@ -62,11 +71,8 @@ class TradeStore:
         return self
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        # Range partitioning on the partition columns and then the key keeps
-        # each table partition in few files while splitting a month that
-        # holds a large share of the rows over several tasks.
         (
-            df.repartitionByRange(*schemas.PARTITION_COLUMNS, "lawd_cd", "apt_name")
+            rebalanced(df)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*schemas.PARTITION_COLUMNS)
@@ -92,9 +98,19 @@ class TradeStore:
             rejects = cleaned.where(F.col("deal_date").isNull())
             rejects.write.mode("overwrite").parquet(rejects_path)
             rejects_at = rejects_path
-        collapsed = collapse_batch(cleaned, order)
+        # Kept for the two passes below (touched partitions, then the merge);
+        # spills to disk when large and is recomputed from lineage if an
+        # executor is lost.
+        collapsed = collapse_batch(cleaned, order).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge(collapsed, load_ts, rejects_at)
+        finally:
+            collapsed.unpersist()
+
+    def _merge(self, collapsed: DataFrame, load_ts, rejects_at) -> UpsertResult:
         # The set of touched partitions is bounded by the calendar (12 per
-        # year of deals), so it is safe to bring to the driver as a filter.
+        # year of deals), so it is safe to bring to the driver as a filter
+        # that prunes the table's partition listing.
         touched = [
             (r[0], r[1])
             for r in collapsed.select(*schemas.PARTITION_COLUMNS).distinct().collect()
@@ -105,7 +121,7 @@ class TradeStore:
         merged = merge_into(existing, collapsed, load_ts)
         staged = fresh_folder(self.spark, "staged-merge")
         (
-            merged.repartitionByRange(*schemas.PARTITION_COLUMNS, "lawd_cd", "apt_name")
+            rebalanced(merged)
             .write.mode("errorifexists")
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .parquet(staged)

@@ -75,6 +75,19 @@ XML_OPTIONS = {
 }
 
 
+def spread_for_parsing(responses: DataFrame) -> DataFrame:
+    """XML parsing is the CPU-heavy step. A response table read as fewer
+    partitions than the cluster has cores (one small file, say) is spread by
+    response_id first, which also clusters copies of a response for the
+    deduplication that follows. A table already read as many partitions is
+    left alone: no shuffle of bodies at scale."""
+    spark = responses.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores, "response_id")
+    return responses
+
+
 def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
     """Adds `doc` (the parsed envelope), `result_code`, `status`, `items`,
     `item_count` and `total_count` to each response row.
@@ -82,7 +95,7 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
     status: no_reply (no HTTP status), http_error (not 200), malformed (no
     body, or not well-formed), rejected (any other result code), accepted."""
     doc = F.from_xml(F.col(body), RESPONSE_SCHEMA, XML_OPTIONS)
-    parsed = responses.withColumn("doc", doc)
+    parsed = spread_for_parsing(responses).withColumn("doc", doc)
     well_formed = F.col(body).isNotNull() & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     code = F.when(well_formed, F.col("doc.header.resultCode"))
     status = (
@@ -125,7 +138,12 @@ def item_fields(item: Column) -> list[Column]:
 def explode_items(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per item of each accepted response: the `keep` columns,
     item_pos (1-based, document order) and the eleven raw fields."""
-    exploded = parsed.where(F.col("status") == "accepted").select(
-        *keep, F.posexplode("items").alias("pos", "item")
+    # `items` is null unless the response was accepted. The outer generator
+    # plus a filter on its output keeps every predicate above the parse: a
+    # filter on status, or the non-empty-array filter Spark infers for a
+    # plain explode, would be pushed below it and repeat from_xml once per
+    # reference to the parsed document.
+    exploded = parsed.select(*keep, F.posexplode_outer("items").alias("pos", "item")).where(
+        F.col("pos").isNotNull()
     )
     return exploded.select(*keep, (F.col("pos") + 1).alias("item_pos"), *item_fields(F.col("item")))

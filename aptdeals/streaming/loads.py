@@ -11,7 +11,7 @@ from aptdeals import schemas
 from aptdeals.operators import marts
 from aptdeals.operators.clean import clean_raw
 from aptdeals.operators.merge import partition_filter
-from aptdeals.plans.store import TradeStore
+from aptdeals.plans.store import TradeStore, rebalanced
 
 
 def read_landing_stream(
@@ -61,7 +61,7 @@ def write_summary(summary: DataFrame, path: str) -> None:
     """Writes monthly summary rows into the summary table, replacing only the
     deal-year and month partitions present in `summary`."""
     (
-        summary.repartition(*schemas.PARTITION_COLUMNS)
+        rebalanced(summary)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*schemas.PARTITION_COLUMNS)
