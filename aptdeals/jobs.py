@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aptdeals.operators import analytics, clean, marts, merge, reports, requests, responses
+from aptdeals.operators import analytics, clean, marts, merge, models, reports, requests, responses
 from aptdeals.plans import loads, publish
 from aptdeals.plans.store import TradeStore
 from aptdeals.session import fresh_folder
@@ -431,3 +431,25 @@ def stream_parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_responses.read_items(spark, items_path).select(
         "response_id", "item_pos", "lawd_cd", "apt_name", "price", "deal_year", "deal_month", "deal_day", "area", "floor"
     )
+
+
+def table_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.table_count(Tables(spark, data_dir).trade_store)
+
+
+# --- models and graphs -------------------------------------------------------------------
+
+def complex_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.complex_identity_resolution(Tables(spark, data_dir).raw_trades)
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.repeat_sales_index(_detail(spark, data_dir))
+
+
+def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.hedonic_price_model(_detail(spark, data_dir))
+
+
+def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.price_anomaly_model(_detail(spark, data_dir))

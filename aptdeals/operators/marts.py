@@ -177,6 +177,11 @@ def top_per_district(detail: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def table_count(store: DataFrame) -> DataFrame:
+    """Stored rows, including those no mart shows."""
+    return store.agg(F.count(F.lit(1)).alias("row_count"))
+
+
 # Reference SQL (DuckDB) over a view named trade_store: the detail mart.
 DETAIL_SQL = """
 SELECT lawd_cd,
@@ -237,3 +242,5 @@ SELECT sgg_nm, apt_name, area_pyeong, price_eok, deal_date, rank_in_sgg FROM (
 WHERE rank_in_sgg <= 3
 ORDER BY sgg_nm, rank_in_sgg, lawd_cd, apt_name, area, floor, deal_date
 """
+
+TABLE_COUNT_SQL = "SELECT count(*) AS row_count FROM trade_store"
