@@ -97,3 +97,11 @@ UNION ALL SELECT 'v_top_ranked_apts', count(*) FROM ({marts.DETAIL_SQL})
 
 # Reference SQL (DuckDB): the monthly summary mart read back by name.
 READ_MART_SQL = marts.MONTHLY_SUMMARY_SQL
+
+# Reference SQL (DuckDB): the dashboard's KPI cards over all districts.
+DASHBOARD_VIEWS_SQL = f"""
+WITH k AS ({reports.KPIS_SQL}), t AS ({reports.TOP_TRADE_SQL})
+SELECT k.total_trades, k.avg_price_eok, k.avg_price_per_pyeong,
+       t.price_eok AS top_price_eok, t.apt_name AS top_apt_name, t.sgg_nm AS top_sgg_nm
+FROM k LEFT JOIN t ON TRUE
+"""

@@ -129,3 +129,7 @@ class TradeStore:
         staged_rows = self.spark.read.schema(schemas.TRADE_STORE).parquet(staged).select(*schemas.STORE_COLUMNS)
         self._write(staged_rows, mode="overwrite")
         return UpsertResult(sorted(touched), staged, rejects_at)
+
+
+# Reference SQL (DuckDB): an existing table is returned unchanged.
+ENSURE_TABLE_SQL = "SELECT * FROM trade_store"

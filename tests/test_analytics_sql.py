@@ -41,3 +41,17 @@ NAMES = [
 def test_query_matches_sql(spark, sf001, module, name):
     sql = getattr(module, name.upper() + "_SQL")
     assert_matches_sql(getattr(jobs, name)(spark, sf001), duck(sf001), sql)
+
+
+def test_dashboard_and_ensure_match_sql(spark, sf001):
+    from aptdeals.plans import publish, store
+
+    con = duck(sf001)
+    assert_matches_sql(jobs.dashboard_views(spark, sf001), con, publish.DASHBOARD_VIEWS_SQL)
+    assert_matches_sql(jobs.ensure_table(spark, sf001), con, store.ENSURE_TABLE_SQL)
+    assert_matches_sql(jobs.publish_marts(spark, sf001), con, publish.PUBLISH_MARTS_SQL)
+    assert_matches_sql(jobs.read_mart(spark, sf001), con, publish.READ_MART_SQL)
+    assert_matches_sql(jobs.stream_load_trades(spark, sf001), con, loads.STREAM_LOAD_TRADES_SQL)
+    from aptdeals.streaming import loads as stream_loads
+
+    assert_matches_sql(jobs.stream_monthly_summary(spark, sf001), con, stream_loads.STREAM_MONTHLY_SUMMARY_SQL)

@@ -1,5 +1,7 @@
 """The mart, dashboard and raw-landing queries against reference SQL."""
 
+import os
+
 import pytest
 
 from aptdeals import jobs
@@ -43,9 +45,7 @@ def test_query_matches_sql(spark, sf001, name, sql, ordered):
 
 @pytest.mark.parametrize("name,sql,ordered", CASES[:5] + CASES[16:22], ids=[c[0] for c in CASES[:5] + CASES[16:22]])
 def test_query_matches_sql_on_odd_rows(spark, data_root, name, sql, ordered):
-    import os
-
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows folder beside the scale folders")
     con = duck(odd)
