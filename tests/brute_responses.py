@@ -60,7 +60,7 @@ def item_row(item) -> dict:
         if name == "price":
             v = v.strip().replace(",", "")
         if name in ("deal_month", "deal_day"):
-            v = v.zfill(2) if len(v) < 2 else v
+            v = v.rjust(2, "0")
         out[name] = v
     return out
 
