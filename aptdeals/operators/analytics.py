@@ -13,6 +13,7 @@ from aptdeals.functions import round_half_away, strip_ws
 from aptdeals.functions.dates import month_index
 from aptdeals.operators import sqltext as q
 from aptdeals.operators.marts import DETAIL_SQL, ppp
+from aptdeals.operators.quantiles import exact_median
 from aptdeals.schemas import KEY
 
 # Trade kinds reported in reqGbn: a direct sale between the parties, or one
@@ -56,7 +57,7 @@ def year_over_year_change(detail: DataFrame) -> DataFrame:
     """Exact median price per district and month against the same month a
     year earlier. `median` merges per-group value counts, so memory follows
     the distinct prices of a group, not its rows."""
-    m = detail.groupBy(*MONTH).agg(F.median("price").cast("double").alias("median_price"))
+    m = exact_median(detail, MONTH, "price", "median_price")
     prev = m.select(
         (F.col("deal_year") + 1).alias("deal_year"), "deal_month", "sgg_nm", F.col("median_price").alias("prev_median")
     )
@@ -83,8 +84,10 @@ def rolling_price_trend(detail: DataFrame, months: int = 3) -> DataFrame:
 
 def median_price_per_pyeong(detail: DataFrame) -> DataFrame:
     """Exact median of unrounded price per pyeong per district and month."""
-    return _with_ppp(detail).groupBy(*MONTH).agg(
-        F.count(F.lit(1)).alias("trade_count"), F.median("ppp").alias("median_ppp")
+    d = _with_ppp(detail)
+    counts = d.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("trade_count"))
+    return counts.join(exact_median(d, MONTH, "ppp", "median_ppp"), MONTH).select(
+        *MONTH, "trade_count", "median_ppp"
     )
 
 
@@ -224,10 +227,8 @@ def price_outliers(detail: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Trades whose price per pyeong lies more than `threshold` median
     absolute deviations from their district-month median."""
     d = _with_ppp(detail)
-    med = d.groupBy(*MONTH).agg(F.median("ppp").alias("med"))
-    d = d.join(med, MONTH)
-    mad = d.groupBy(*MONTH).agg(F.median(F.abs(F.col("ppp") - F.col("med"))).alias("mad"))
-    d = d.join(mad, MONTH)
+    d = d.join(exact_median(d, MONTH, "ppp", "med"), MONTH)
+    d = d.join(exact_median(d, MONTH, F.abs(F.col("ppp") - F.col("med")), "mad"), MONTH)
     dev = F.col("ppp") - F.col("med")
     return d.where((F.col("mad") > 0) & (F.abs(dev) > threshold * F.col("mad"))).select(
         *KEY, (dev / F.col("mad")).alias("score")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from aptdeals.functions import blank_if_null, strip_ws
 from aptdeals.functions.dates import month_index
 from aptdeals.operators.marts import ppp
+from aptdeals.operators.quantiles import exact_median
 from aptdeals.schemas import KEY
 
 
@@ -217,13 +218,13 @@ def price_anomaly_model(
     with at least `min_trades` trades of the complex, are listed."""
     d = detail.withColumn("log_ppp", F.log(ppp()))
     cm = ["lawd_cd", "apt_name", "deal_year", "deal_month"]
-    normal = d.groupBy(*cm).agg(F.median("log_ppp").alias("normal_log"), F.count(F.lit(1)).alias("month_trades"))
-    d = d.join(normal, cm).withColumn("resid", F.col("log_ppp") - F.col("normal_log"))
-    spread = d.groupBy("lawd_cd", "apt_name").agg(
-        F.greatest(F.lit(1.4826) * F.median(F.abs("resid")), F.lit(min_scale)).alias("scale"),
-        F.count(F.lit(1)).alias("complex_trades"),
+    month_trades = d.groupBy(*cm).agg(F.count(F.lit(1)).alias("month_trades"))
+    d = d.join(exact_median(d, cm, "log_ppp", "normal_log"), cm).join(month_trades, cm)
+    d = d.withColumn("resid", F.col("log_ppp") - F.col("normal_log"))
+    mad = exact_median(d, ["lawd_cd", "apt_name"], F.abs(F.col("resid")), "mad")
+    d = d.join(mad, ["lawd_cd", "apt_name"]).withColumn(
+        "scale", F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(min_scale))
     )
-    d = d.join(spread, ["lawd_cd", "apt_name"])
     z = F.col("resid") / F.col("scale")
     return d.where(
         (F.col("month_trades") >= min_trades) & (F.abs(z) > threshold)
