@@ -144,3 +144,15 @@ def test_ensure_table_creates_empty_partitioned_table(spark, tmp_path):
     assert store.read().count() == 0
     assert store.read().columns == STORE_COLUMNS
     assert os.path.isdir(tmp_path / "store")
+
+
+def test_landing_a_batch_again_does_not_duplicate_it(spark, sf001):
+    from aptdeals.plans import loads
+    from aptdeals.session import fresh_folder
+    from aptdeals.sources.tables import Tables
+
+    items = loads.landed_items(Tables(spark, sf001).api_responses)
+    landing = fresh_folder(spark, "landing")
+    first = loads.land_batches(items, landing).count()
+    again = loads.land_batches(items, landing).count()
+    assert first == again == items.count()
