@@ -147,3 +147,28 @@ def explode_items(parsed: DataFrame, keep: list[str]) -> DataFrame:
         F.col("pos").isNotNull()
     )
     return exploded.select(*keep, (F.col("pos") + 1).alias("item_pos"), *item_fields(F.col("item")))
+
+
+def read_response_files(spark, path: str, name_pattern: str = r"([0-9]{5})_([0-9]{6})"):
+    """Responses saved as one XML file each, for parsing like the response
+    table: `path` is a folder or glob; the district and month come from the
+    file name (`name_pattern`, whose first group is the district code and
+    second the YYYYMM month; by default 11110_202601.xml). Files are read whole; a file counts as a 200 reply."""
+    files = spark.read.option("wholetext", "true").text(path).select(
+        F.input_file_name().alias("path"), F.col("value").alias("body")
+    )
+    name = F.regexp_extract("path", r"[^/]*$", 0)
+    return files.select(
+        F.xxhash64("path").alias("response_id"),
+        F.lit(None).cast("long").alias("run_id"),
+        F.regexp_extract(name, name_pattern, 1).alias("lawd_cd"),
+        F.regexp_extract(name, name_pattern, 2).alias("deal_ymd"),
+        F.lit(1).alias("page"),
+        F.lit(1).alias("attempt"),
+        F.lit(200).alias("http_status"),
+        F.lit(None).cast("string").alias("error_kind"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit(None).cast("int").alias("elapsed_ms"),
+        "body",
+        "path",
+    )
