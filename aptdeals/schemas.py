@@ -1,7 +1,7 @@
 """Explicit schemas of every table the jobs read or write.
 
 Reads always pass a schema: nothing is inferred, partition values such as
-'01' stay text, and a landing that drifts from the contract fails loudly.
+'01' stay text, and a landing that drifts from its declared schema fails loudly.
 """
 
 from pyspark.sql import types as T

@@ -5,7 +5,7 @@ import pytest
 from aptdeals import jobs
 from aptdeals.operators import analytics, clean, merge, requests
 from aptdeals.plans import loads
-from tests.oracle import assert_matches_sql, duck
+from tests.sqlcheck import assert_matches_sql, duck
 
 NAMES = [
     (analytics, "month_over_month_change"),

@@ -6,7 +6,7 @@ import pytest
 
 from aptdeals import jobs
 from aptdeals.operators import clean, marts, reports
-from tests.oracle import assert_matches_sql, duck
+from tests.sqlcheck import assert_matches_sql, duck
 
 CASES = [
     ("valid_trades", marts.VALID_TRADES_SQL, False),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aptdeals import jobs
 from aptdeals.operators import marts, models
-from tests.oracle import assert_same_rows, duck, rows_of, spark_rows
+from tests.sqlcheck import assert_same_rows, duck, rows_of, spark_rows
 
 
 def _strip(s):

@@ -12,7 +12,7 @@ from aptdeals.operators import marts
 from aptdeals.operators import sqltext as q
 from aptdeals.schemas import KEY, MUTABLE, STORE_COLUMNS
 from tests import brute_responses as brute
-from tests.oracle import assert_same_rows, duck, rows_of, spark_rows
+from tests.sqlcheck import assert_same_rows, duck, rows_of, spark_rows
 
 
 def _rank_ok(sorted_vals, value, quantile, bound=0.01):

@@ -6,7 +6,7 @@ import pytest
 
 from aptdeals import jobs
 from tests import brute_responses as brute
-from tests.oracle import assert_same_rows, rows_of, spark_rows
+from tests.sqlcheck import assert_same_rows, rows_of, spark_rows
 
 NAMES = [
     "parse_responses",

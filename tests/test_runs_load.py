@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from aptdeals import jobs
 from aptdeals.plans.loads import load_sql
 from tests import brute_responses as brute
-from tests.oracle import assert_same_rows, rows_of, spark_rows
+from tests.sqlcheck import assert_same_rows, rows_of, spark_rows
 
 TS = "2027-01-01 00:00:00"
 

@@ -13,7 +13,7 @@ from aptdeals.streaming import loads as stream_loads
 from aptdeals.streaming import responses as stream_responses
 from tests import brute_responses as brute
 from tests.golden import raw_frame
-from tests.oracle import assert_same_rows, rows_of, spark_rows
+from tests.sqlcheck import assert_same_rows, rows_of, spark_rows
 
 TS = __import__("datetime").datetime(2026, 2, 1)
 
