@@ -22,12 +22,20 @@ from aptdeals.operators.merge import collapse_batch, merge_into, partition_filte
 from aptdeals.session import fresh_folder
 
 
-def rebalanced(df: DataFrame) -> DataFrame:
+def rebalanced(df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
     """Rows grouped by table partition for writing. The rebalance hint lets
     adaptive execution split a partition holding a large share of the rows
     over several tasks and merge small ones, so files stay few and no task
-    writes a hot month alone."""
-    return df.hint("rebalance", *schemas.PARTITION_COLUMNS)
+    writes a hot month alone. `sort_by` orders rows inside each file, which
+    tightens Parquet row-group statistics on those columns."""
+    out = df.hint("rebalance", *schemas.PARTITION_COLUMNS)
+    return out.sortWithinPartitions(*sort_by) if sort_by else out
+
+
+# Stored rows are sorted by district and complex inside each file, so a
+# district filter (which reaches the scan as lawd_cd IN (...)) skips row
+# groups within every month partition.
+STORE_SORT = ["lawd_cd", "apt_name", "deal_date"]
 
 
 @dataclass
@@ -72,7 +80,7 @@ class TradeStore:
 
     def _write(self, df: DataFrame, mode: str) -> None:
         (
-            rebalanced(df)
+            rebalanced(df, STORE_SORT)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*schemas.PARTITION_COLUMNS)
@@ -121,7 +129,7 @@ class TradeStore:
         merged = merge_into(existing, collapsed, load_ts)
         staged = fresh_folder(self.spark, "staged-merge")
         (
-            rebalanced(merged)
+            rebalanced(merged, STORE_SORT)
             .write.mode("errorifexists")
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .parquet(staged)
