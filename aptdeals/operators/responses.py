@@ -191,3 +191,19 @@ def response_changes(responses: DataFrame) -> DataFrame:
         F.coalesce("added", F.lit(0)).cast("int").alias("added"),
         F.coalesce("removed", F.lit(0)).cast("int").alias("removed"),
     )
+
+
+def follow_up_requests(
+    responses: DataFrame, max_pages: int, first_seq: int = 0, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Requests for the pages after an accepted page whose totalCount says
+    more rows exist, up to `max_pages` pages per unit: one row per (run,
+    district, month, page), numbered by `seq` after `first_seq` in district,
+    month and page order (truncated pages are few, so one window suffices)."""
+    c = classified(responses).where((F.col("status") == "accepted") & (F.col("total_count") > F.col("item_count")))
+    last_page = F.least(F.lit(max_pages), F.ceil(F.col("total_count") / F.lit(page_size)).cast("int"))
+    nxt = c.where(F.col("page") < last_page).select(
+        "run_id", "lawd_cd", "deal_ymd", F.explode(F.sequence(F.col("page") + 1, last_page)).alias("page")
+    ).distinct()
+    order = Window.partitionBy("run_id").orderBy("lawd_cd", "deal_ymd", "page")
+    return nxt.withColumn("seq", (F.lit(first_seq) + F.row_number().over(order)).cast("int"))

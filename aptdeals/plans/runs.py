@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aptdeals import schemas
 from aptdeals.operators import marts
 from aptdeals.operators.requests import request_grid
+from aptdeals.operators.responses import follow_up_requests
 from aptdeals.plans import loads, publish
 from aptdeals.plans.store import TradeStore
 from aptdeals.session import fresh_folder
@@ -53,20 +54,31 @@ def run(
     partitions: int = 4,
     pause_sec: float = 0.2,
     sleep: Callable[[float], None] | None = None,
+    max_pages: int = 1,
 ) -> list[RunResult]:
     """Executes every run row of `runs` (the fetch_runs schema): fetch, land,
-    load and publish. A run that fetched no accepted items writes nothing to
-    the store, as the original pipeline stops early."""
+    load and publish. Only the first page of each unit is requested unless
+    `max_pages` > 1, when pages an accepted answer reports as missing are
+    requested too. A run that fetched no accepted items writes nothing to the
+    store, as the original pipeline stops early."""
     import time
 
     store.ensure()
     results = []
     for row in runs.select("run_id").collect():
         run_id = row[0]
-        grid = request_grid(runs.where(F.col("run_id") == F.lit(run_id)))
-        fetched = fetch_responses(grid, transport_factory, partitions=partitions, pause_sec=pause_sec, sleep=sleep or time.sleep)
+        grid = request_grid(runs.where(F.col("run_id") == F.lit(run_id))).withColumn("page", F.lit(1))
         responses_at = fresh_folder(spark, f"responses-{run_id}")
-        responses = land_responses(fetched, responses_at)
+        fetch = dict(partitions=partitions, pause_sec=pause_sec, sleep=sleep or time.sleep)
+        responses = land_responses(fetch_responses(grid, transport_factory, **fetch), f"{responses_at}/first-pages")
+        if max_pages > 1:
+            last_seq = grid.agg(F.max("seq")).first()[0] or 0
+            more = follow_up_requests(responses, max_pages, first_seq=last_seq)
+            if not more.isEmpty():
+                extra = land_responses(
+                    fetch_responses(more, transport_factory, **fetch), f"{responses_at}/later-pages"
+                )
+                responses = responses.unionByName(extra)
         result = loads.load_landed_responses(
             store, responses, fresh_folder(spark, f"landing-{run_id}"), load_ts, fresh_folder(spark, f"rejects-{run_id}")
         )

@@ -126,7 +126,10 @@ def fetch_responses(
     lawd_cd, deal_ymd and optionally page). `partitions` tasks fetch in
     parallel; each pauses `pause_sec * partitions` after a unit, which keeps
     the overall rate at one unit per `pause_sec`. response_id is
-    run_id * 10^6 + seq * 10 + attempt, so a rerun yields the same ids."""
+    run_id * 10^6 + seq * 10 + attempt, so a rerun yields the same ids;
+    seq must stay below 100000 and attempts below 10."""
+    if max_attempts >= 10:
+        raise ValueError("at most 9 attempts fit in a response id")
     cols = requests.columns
     reqs = requests if "page" in cols else requests.withColumn("page", F.lit(1))
     per_task_pause = pause_sec * partitions

@@ -75,3 +75,24 @@ def test_documents_read_from_files(spark):
     assert sorted((r.lawd_cd, r.item_pos, r.apt_name, r.price) for r in rows) == [
         ("11110", 1, "A", "1000"), ("11110", 2, "B", "2000")
     ]
+
+
+def test_later_pages_are_fetched_when_asked(spark):
+    big = [item(f"N{i}", str(50000 + i), "11", "5", floor=str(i % 40)) for i in range(1500)]
+
+    def paged():
+        class Pages:
+            def get(self, request, attempt):
+                page = int(request["page"])
+                part = big[(page - 1) * 1000: page * 1000]
+                return Reply(200, doc(part).replace(f"<totalCount>{len(part)}</totalCount>", "<totalCount>1500</totalCount>"), None, 1)
+
+        return Pages()
+
+    one = TradeStore(spark, fresh_folder(spark, "pages-1"))
+    run_backfill(spark, one, ["11110"], "202511", "202511", paged, run_id=11, sleep=lambda s: None, partitions=1)
+    assert one.read().count() == 1000
+    two = TradeStore(spark, fresh_folder(spark, "pages-2"))
+    r = run_backfill(spark, two, ["11110"], "202511", "202511", paged, run_id=12, sleep=lambda s: None,
+                     partitions=1, max_pages=3)
+    assert r.fetched == 2 and two.read().count() == 1500
