@@ -453,3 +453,18 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.price_anomaly_model(_detail(spark, data_dir))
+
+
+def backfill_range_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill runs whose requested range yields no months: malformed
+    bounds or a reversed range."""
+    return requests.invalid_ranges(Tables(spark, data_dir).fetch_runs)
+
+
+def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every later page that accepted answers report as missing, for
+    re-fetching: all pages up to totalCount / page size, uncapped."""
+    answered = Tables(spark, data_dir).api_responses
+    return responses.follow_up_requests(answered, max_pages=2**31 - 1).select(
+        "run_id", "lawd_cd", "deal_ymd", "page"
+    )

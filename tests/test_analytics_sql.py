@@ -55,3 +55,11 @@ def test_dashboard_and_ensure_match_sql(spark, sf001):
     from aptdeals.streaming import loads as stream_loads
 
     assert_matches_sql(jobs.stream_monthly_summary(spark, sf001), con, stream_loads.STREAM_MONTHLY_SUMMARY_SQL)
+
+
+def test_backfill_range_errors(spark, data_root):
+    import os
+
+    data = os.path.join(data_root, "sf0.1")
+    assert_matches_sql(jobs.backfill_range_errors(spark, data), duck(data), requests.BACKFILL_RANGE_ERRORS_SQL)
+    assert [r.reason for r in jobs.backfill_range_errors(spark, data).collect()] == ["malformed"]
