@@ -174,14 +174,14 @@ def complex_price_history(detail: DataFrame) -> DataFrame:
 def complex_record_highs(detail: DataFrame) -> DataFrame:
     """Trades that beat every earlier-dated price of their complex and unit
     size; trades on the same day are compared only with earlier days, and a
-    type's first day is all records. A range frame over the day number."""
-    day = F.unix_date("deal_date")
-    w = (
-        Window.partitionBy("lawd_cd", "apt_name", "area")
-        .orderBy(day)
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    h = detail.withColumn("prev_high", F.max("price").over(w))
+    type's first day is all records. The window runs over one row per type
+    and day (the day's top price), so its size follows the calendar, not the
+    number of trades of a busy complex."""
+    unit = ["lawd_cd", "apt_name", "area"]
+    daily = detail.groupBy(*unit, "deal_date").agg(F.max("price").alias("day_max"))
+    w = Window.partitionBy(*unit).orderBy("deal_date").rowsBetween(Window.unboundedPreceding, -1)
+    highs = daily.select(*unit, "deal_date", F.max("day_max").over(w).alias("prev_high"))
+    h = detail.join(highs, [*unit, "deal_date"])
     return h.where(F.col("prev_high").isNull() | (F.col("price") > F.col("prev_high"))).select(*KEY, "prev_high")
 
 

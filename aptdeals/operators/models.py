@@ -70,21 +70,28 @@ _SOLVE_SCHEMA = T.StructType(
 
 def repeat_sale_pairs(detail: DataFrame) -> DataFrame:
     """Consecutive valid sales of one unit (complex, area, floor) in different
-    months, with the log price ratio."""
+    months, with the log price ratio. Consecutive sales in different months
+    are always the last sale of one month with sales and the first sale of
+    the next, so each unit is first reduced to one row per month; the window
+    then runs over months, not over every sale of a busy unit."""
     d = detail.withColumn("midx", month_index("deal_year", "deal_month"))
-    w = Window.partitionBy(*UNIT).orderBy("deal_date", "price")
-    lagged = d.select(
+    order = F.struct("deal_date", "price")
+    months = d.groupBy(*UNIT, "sgg_nm", "midx").agg(
+        F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price")
+    )
+    w = Window.partitionBy(*UNIT).orderBy("midx")
+    lagged = months.select(
         "sgg_nm",
         "midx",
-        "price",
+        "first_price",
         F.lag("midx").over(w).alias("m1"),
-        F.lag("price").over(w).alias("p1"),
+        F.lag("last_price").over(w).alias("p1"),
     )
-    return lagged.where(F.col("m1").isNotNull() & (F.col("m1") != F.col("midx"))).select(
+    return lagged.where(F.col("m1").isNotNull()).select(
         "sgg_nm",
         F.col("m1").cast("int").alias("m1"),
         F.col("midx").cast("int").alias("m2"),
-        F.log(F.col("price") / F.col("p1")).alias("r"),
+        F.log(F.col("first_price") / F.col("p1")).alias("r"),
     )
 
 
