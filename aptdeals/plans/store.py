@@ -3,12 +3,17 @@
 An upsert rewrites only the partitions a batch touches. The merged rows of
 those partitions are staged in a folder of their own first and then moved
 into the table with dynamic partition overwrite, so the table is never read
-and overwritten by the same job, and an interrupted overwrite is redone from
-the staged rows (the merge is idempotent, so a rerun gives the same table).
+and overwritten by the same job. Each merge is recorded in a small log in
+the table folder (`_merges`, hidden from readers): "staged" before the
+overwrite, "done" after it. A merge whose overwrite was interrupted (the
+driver lost between replacing one partition and the next) is redone from
+its staged rows before the table is used again; the merge itself is
+idempotent, so rerunning a load also gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -52,6 +57,42 @@ class TradeStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    LOG_SCHEMA = "merge_id string, staged string, state string"
+
+    def _log_dir(self) -> str:
+        return f"{self.path}/_merges"
+
+    def _log(self, merge_id: str, staged: str, state: str) -> None:
+        row = self.spark.createDataFrame([(merge_id, staged, state)], self.LOG_SCHEMA)
+        row.coalesce(1).write.mode("append").json(self._log_dir())
+
+    def unfinished_merges(self) -> list[tuple[str, str]]:
+        """(merge id, staged folder) of merges staged but never finished."""
+        try:
+            log = self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir())
+            rows = (
+                log.groupBy("merge_id", "staged")
+                .agg(F.max((F.col("state") == "done").cast("int")).alias("done"))
+                .where(F.col("done") == 0)
+                .collect()
+            )
+        except AnalysisException:
+            return []
+        # One row per interrupted merge: a handful at most.
+        return [(r.merge_id, r.staged) for r in rows]
+
+    def recover(self) -> int:
+        """Finishes interrupted merges from their staged rows; returns how many."""
+        pending = self.unfinished_merges()
+        for merge_id, staged in pending:
+            self._overwrite_from(staged)
+            self._log(merge_id, staged, "done")
+        return len(pending)
+
+    def _overwrite_from(self, staged: str) -> None:
+        rows = self.spark.read.schema(schemas.TRADE_STORE).parquet(staged).select(*schemas.STORE_COLUMNS)
+        self._write(rows, mode="overwrite")
+
     def exists(self) -> bool:
         try:
             self.spark.read.schema(schemas.TRADE_STORE).parquet(self.path).schema
@@ -63,6 +104,7 @@ class TradeStore:
         """Creates the table, empty, if absent; an existing table is left
         untouched. Returns True when it created the table."""
         if self.exists():
+            self.recover()
             return False
         empty = self.spark.createDataFrame([], schemas.TRADE_STORE)
         self._write(empty, mode="errorifexists")
@@ -101,6 +143,7 @@ class TradeStore:
         loaded. An empty batch writes nothing. Only partitions holding a key
         of the batch are rewritten; every other partition is untouched."""
         load_ts = load_ts or datetime.now(timezone.utc).replace(tzinfo=None)
+        self.recover()
         rejects_at = None
         if rejects_path is not None:
             rejects = cleaned.where(F.col("deal_date").isNull())
@@ -134,8 +177,10 @@ class TradeStore:
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .parquet(staged)
         )
-        staged_rows = self.spark.read.schema(schemas.TRADE_STORE).parquet(staged).select(*schemas.STORE_COLUMNS)
-        self._write(staged_rows, mode="overwrite")
+        merge_id = uuid.uuid4().hex
+        self._log(merge_id, staged, "staged")
+        self._overwrite_from(staged)
+        self._log(merge_id, staged, "done")
         return UpsertResult(sorted(touched), staged, rejects_at)
 
 

@@ -141,3 +141,19 @@ def test_loading_in_parts_equals_loading_at_once(spark):
     parts.upsert(clean.clean_raw(raw.where(F.col("src_seq") > 4)), load_ts=TS1)
     assert sorted(map(tuple, whole.read().collect())) == sorted(map(tuple, parts.read().collect()))
     assert whole.read().columns == STORE_COLUMNS
+
+
+def test_interrupted_overwrite_is_finished_from_staged_rows(spark, store):
+    before = store.read().count()
+    merged = store.read().unionByName(
+        store.read().where(F.col("apt_name") == "A").withColumn("price", F.lit(160000))
+    )
+    staged = fresh_folder(spark, "staged-merge")
+    merged.write.partitionBy("deal_year", "deal_month").parquet(staged)
+    # The merge was staged and logged, then the process stopped before the overwrite.
+    store._log("m1", staged, "staged")
+    assert store.unfinished_merges() == [("m1", staged)]
+    again = TradeStore(spark, store.path)
+    assert again.ensure() is False
+    assert again.unfinished_merges() == []
+    assert again.read().count() == before + 1
