@@ -68,11 +68,19 @@ def test_stream_parse_matches_batch_parse(spark, sf001):
     assert_same_rows(got, rows_of(expected))
 
 
-def test_stream_parse_skips_responses_seen_before(spark, sf001):
-    items = fresh_folder(spark, "items")
-    ckpt_a, ckpt_b = fresh_folder(spark, "ck"), fresh_folder(spark, "ck")
-    for ckpt in (ckpt_a, ckpt_b):
-        stream = stream_responses.read_response_stream(spark, sf001, file_glob="api_responses.parquet")
-        stream_responses.stream_parse_responses(stream, items, fresh_folder(spark, "bad"), ckpt)
+def test_stream_parse_restart_drops_copies(spark, sf001):
+    answers = spark.read.parquet(f"{sf001}/api_responses.parquet")
+    first, later = answers.where("response_id % 2 = 0"), answers.where("response_id % 2 = 1")
+    landing = fresh_folder(spark, "answers")
+    _landing_with(spark, landing, first, "part=1")
+    items, ckpt = fresh_folder(spark, "items"), fresh_folder(spark, "ck")
+    def read():
+        return stream_responses.read_response_stream(spark, landing)
+
+    stream_responses.stream_parse_responses(read(), items, fresh_folder(spark, "bad"), ckpt)
+    # Arrivals after a stop: the rest, plus copies of responses parsed before.
+    _landing_with(spark, landing, later, "part=2")
+    _landing_with(spark, landing, first, "part=3")
+    stream_responses.stream_parse_responses(read(), items, fresh_folder(spark, "bad"), ckpt)
     n = stream_responses.read_items(spark, items)
     assert n.count() == n.select("response_id", "item_pos").distinct().count() == len(brute.parse_responses(sf001))
