@@ -63,3 +63,24 @@ def test_backfill_range_errors(spark, data_root):
     data = os.path.join(data_root, "sf0.1")
     assert_matches_sql(jobs.backfill_range_errors(spark, data), duck(data), requests.BACKFILL_RANGE_ERRORS_SQL)
     assert [r.reason for r in jobs.backfill_range_errors(spark, data).collect()] == ["malformed"]
+
+
+def test_dashboard_with_chosen_districts(spark, sf001):
+    from aptdeals.operators import marts as m
+    from aptdeals.operators import reports
+    from aptdeals.plans import publish
+    from aptdeals.sources.tables import Tables
+
+    con = duck(sf001)
+    publish.publish_marts(Tables(spark, sf001).trade_store)
+    chosen = ["종로구", "용산구"]
+    board = publish.Dashboard(spark, chosen)
+    where = "WHERE sgg_nm IN ('종로구', '용산구')"
+    detail = f"(SELECT * FROM ({m.DETAIL_SQL}) {where})"
+    assert_matches_sql(board.kpi_cards().select("total_trades", "avg_price_eok", "avg_price_per_pyeong"), con,
+                       reports.KPIS_SQL.replace(f"({m.DETAIL_SQL})", detail))
+    assert_matches_sql(board.top_ten(), con, reports.TOP_TRADES_SQL.replace(f"({m.DETAIL_SQL})", detail))
+    assert_matches_sql(board.listing(), con, reports.RECENT_TRADES_SQL.replace(f"({m.DETAIL_SQL})", detail), ordered=True)
+    assert_matches_sql(board.trends(), con, reports.TREND_SERIES_SQL.replace(f"({m.DETAIL_SQL})", detail))
+    assert {r.sgg_nm for r in board.options().collect()} >= set(chosen)
+    assert publish.Dashboard(spark, []).detail().count() == 0
