@@ -31,7 +31,11 @@ def build_session(master: str | None = None, app_name: str = "aptdeals", **conf:
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir. Jobs that
     write put their tables, landings and stream checkpoints below it."""
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Spark Connect sessions expose only the configuration.
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -81,9 +81,14 @@ def spread_for_parsing(responses: DataFrame) -> DataFrame:
     response_id first, which also clusters copies of a response for the
     deduplication that follows. A table already read as many partitions is
     left alone: no shuffle of bodies at scale."""
-    spark = responses.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
+    try:
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        partitions = responses.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the
+        # table as read.
+        return responses
+    if partitions < cores:
         return responses.repartition(cores, "response_id")
     return responses
 
