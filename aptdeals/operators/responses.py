@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aptdeals.sources.xml_responses import explode_items, parse_documents
+from aptdeals.sources.xml_responses import explode_items, item_fields, parse_documents
 
 UNIT = ["run_id", "lawd_cd", "deal_ymd", "page"]
 
@@ -131,11 +131,24 @@ def latest_response_per_unit(responses: DataFrame) -> DataFrame:
     return latest_accepted(responses)
 
 
-def _sales(responses: DataFrame) -> DataFrame:
-    """Items of accepted responses with their unit and fetch order."""
+FACT_COLUMNS = ["response_id", "lawd_cd", "deal_ymd", "fetched_at", "status"]
+
+
+def parsed_once(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(per-response facts, items) from one parse of the bodies. The narrow
+    parsed rows (one per item, and one per response without items) are
+    checkpointed to spark.checkpoint.dir, so both outputs read that copy
+    instead of parsing the XML a second time."""
     parsed = parse_documents(responses)
-    items = explode_items(parsed, ["response_id", "lawd_cd", "deal_ymd", "fetched_at"])
-    return items.dropDuplicates(["response_id", "item_pos"])
+    rows = (
+        parsed.select(*FACT_COLUMNS, F.posexplode_outer("items").alias("pos", "item"))
+        .select(*FACT_COLUMNS, "pos", *item_fields(F.col("item")))
+        .dropDuplicates(["response_id", "pos"])
+        .checkpoint()
+    )
+    facts = rows.select(*FACT_COLUMNS).dropDuplicates(["response_id"])
+    items = rows.where(F.col("pos").isNotNull()).withColumn("item_pos", F.col("pos") + 1).drop("pos")
+    return facts, items
 
 
 def withdrawn_trades(responses: DataFrame) -> DataFrame:
@@ -143,8 +156,13 @@ def withdrawn_trades(responses: DataFrame) -> DataFrame:
     missing from its latest one: reported, then withdrawn upstream. An
     anti-join of earlier sales against the latest answer's sales."""
     sale = ["apt_name", "area", "floor", "deal_year", "deal_month", "deal_day", "price"]
-    sales = _sales(responses)
-    latest = latest_accepted(responses).select("lawd_cd", "deal_ymd", F.col("response_id").alias("latest_response_id"))
+    facts, sales = parsed_once(responses)
+    best = F.max_by("response_id", F.struct("fetched_at", "response_id"))
+    latest = (
+        facts.where(F.col("status") == "accepted")
+        .groupBy("lawd_cd", "deal_ymd")
+        .agg(best.alias("latest_response_id"))
+    )
     tagged = sales.join(latest, ["lawd_cd", "deal_ymd"])
     in_latest = tagged.where(F.col("response_id") == F.col("latest_response_id")).select(
         "lawd_cd", "deal_ymd", *sale
@@ -161,7 +179,8 @@ def response_changes(responses: DataFrame) -> DataFrame:
     added and removed, as multiset differences of (name, price, area, floor,
     day). Counts per sale are joined, never pairs of rows."""
     sale = ["apt_name", "price", "area", "floor", "deal_day"]
-    acc = classified(responses).where(F.col("status") == "accepted")
+    facts, items = parsed_once(responses)
+    acc = facts.where(F.col("status") == "accepted")
     w = Window.partitionBy("lawd_cd", "deal_ymd").orderBy("fetched_at", "response_id")
     pairs = (
         acc.select("response_id", "lawd_cd", "deal_ymd", "fetched_at")
@@ -169,7 +188,7 @@ def response_changes(responses: DataFrame) -> DataFrame:
         .where(F.col("prev_response_id").isNotNull())
         .select("response_id", "lawd_cd", "deal_ymd", "prev_response_id")
     )
-    counts = _sales(responses).groupBy("response_id", *sale).agg(F.count(F.lit(1)).alias("n"))
+    counts = items.groupBy("response_id", *sale).agg(F.count(F.lit(1)).alias("n"))
     cur = counts.join(pairs.select("response_id"), "response_id").withColumnRenamed("n", "cur")
     prev = (
         counts.withColumnRenamed("response_id", "prev_response_id")
