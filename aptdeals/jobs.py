@@ -391,6 +391,9 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = latest_refresh_time(t.fetch_runs)
     store = _fresh_store(spark, data_dir)
     store.ensure()
+    if as_of is None:
+        # No scheduled run yet: nothing to refresh.
+        return store.read()
     chosen = loads.refresh_responses(t.api_responses, as_of, REFRESH_DISTRICTS)
     loads.load_landed_responses(store, chosen, fresh_folder(spark, "landing"), LOAD_TS, fresh_folder(spark, "rejects"))
     publish.publish_marts(store.read())

@@ -156,3 +156,19 @@ def test_landing_a_batch_again_does_not_duplicate_it(spark, sf001):
     first = loads.land_batches(items, landing).count()
     again = loads.land_batches(items, landing).count()
     assert first == again == items.count()
+
+
+def test_runs_without_matching_rows_leave_the_store_unchanged(spark, sf0001, tmp_path):
+    import shutil
+
+    from aptdeals import jobs as j
+
+    # A copy of the smallest folder whose run log holds no runs at all.
+    folder = tmp_path / "no-runs"
+    folder.mkdir()
+    for name in ["district_codes", "api_responses", "raw_trades", "trade_store"]:
+        shutil.copy(f"{sf0001}/{name}.parquet", folder / f"{name}.parquet")
+    spark.read.parquet(f"{sf0001}/fetch_runs.parquet").where("false").write.parquet(str(folder / "fetch_runs.parquet"))
+    before = spark.read.parquet(f"{sf0001}/trade_store.parquet").count()
+    assert j.incremental_refresh(spark, str(folder)).count() == before
+    assert j.backfill_trades(spark, str(folder)).count() == before
