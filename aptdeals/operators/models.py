@@ -206,8 +206,12 @@ def hedonic_price_model(detail: DataFrame, split_date: str = "2025-01-01") -> Da
     """Fits the hedonic model on trades before `split_date` and predicts the
     price of every trade from that date on."""
     f = _features(detail)
-    model = hedonic_pipeline().fit(f.where(F.col("deal_date") < F.lit(split_date).cast("date")))
+    earlier = f.where(F.col("deal_date") < F.lit(split_date).cast("date"))
     later = f.where(F.col("deal_date") >= F.lit(split_date).cast("date"))
+    if earlier.isEmpty():
+        # Nothing to learn from: no predictions rather than a made-up price.
+        return later.select(*KEY, F.lit(None).cast("double").alias("predicted_price")).where(F.lit(False))
+    model = hedonic_pipeline().fit(earlier)
     return model.transform(later).select(*KEY, F.exp("prediction").alias("predicted_price"))
 
 
