@@ -209,8 +209,8 @@ def hedonic_price_model(detail: DataFrame, split_date: str = "2025-01-01") -> Da
     earlier = f.where(F.col("deal_date") < F.lit(split_date).cast("date"))
     later = f.where(F.col("deal_date") >= F.lit(split_date).cast("date"))
     if earlier.isEmpty():
-        # Nothing to learn from: no predictions rather than a made-up price.
-        return later.select(*KEY, F.lit(None).cast("double").alias("predicted_price")).where(F.lit(False))
+        # Nothing to learn from: the later trades, with no prediction.
+        return later.select(*KEY, F.lit(None).cast("double").alias("predicted_price"))
     model = hedonic_pipeline().fit(earlier)
     return model.transform(later).select(*KEY, F.exp("prediction").alias("predicted_price"))
 
