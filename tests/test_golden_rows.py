@@ -157,3 +157,21 @@ def test_interrupted_overwrite_is_finished_from_staged_rows(spark, store):
     assert again.ensure() is False
     assert again.unfinished_merges() == []
     assert again.read().count() == before + 1
+
+
+def test_hot_key_in_a_batch(spark):
+    from aptdeals import schemas
+
+    # Made-up reports: one sale reported 3,000 times among 6,000 other rows.
+    hot = [(i, 1, None, "11110", "HOT", "99000", "2001", "2026", "01", "07", "70.1", f"d{i}", "9",
+            "중개거래" if i < 2999 else "직거래", "", None, None, None, None, None) for i in range(1, 3001)]
+    cold = [(3000 + i, 1, None, "11140", f"C{i}", str(50000 + i), "2001", "2026", "01", "08", "60.0", "x", "3",
+             "", "", None, None, None, None, None) for i in range(1, 6001)]
+    raw = spark.createDataFrame(hot + cold, schemas.RAW_TRADES).repartition(8)
+    store = TradeStore(spark, fresh_folder(spark, "hot-store"))
+    store.ensure()
+    store.upsert(clean.clean_raw(raw), load_ts=TS1)
+    rows = store.read()
+    assert rows.count() == 6001
+    h = rows.where(F.col("apt_name") == "HOT").collect()
+    assert [(r.dong, r.req_gbn) for r in h] == [("d1", "직거래")]
