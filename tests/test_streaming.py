@@ -84,3 +84,11 @@ def test_stream_parse_restart_drops_copies(spark, sf001):
     stream_responses.stream_parse_responses(read(), items, fresh_folder(spark, "bad"), ckpt)
     n = stream_responses.read_items(spark, items)
     assert n.count() == n.select("response_id", "item_pos").distinct().count() == len(brute.parse_responses(sf001))
+
+
+def test_stream_parse_with_bounded_copy_window(spark, sf001):
+    items, ckpt = fresh_folder(spark, "items"), fresh_folder(spark, "ck")
+    stream = stream_responses.read_response_stream(spark, sf001, file_glob="api_responses.parquet")
+    stream_responses.stream_parse_responses(stream, items, fresh_folder(spark, "bad"), ckpt, copies_within="3650 days")
+    n = stream_responses.read_items(spark, items)
+    assert n.count() == n.select("response_id", "item_pos").distinct().count() == len(brute.parse_responses(sf001))
