@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aptdeals.llm import decontamination, exact_dedup, packing, warc
+from aptdeals.llm import decontamination, exact_dedup, near_duplicates, packing, warc
+from aptdeals.llm import toxicity as toxicity_model
 from aptdeals.llm.tables import table
 
 
@@ -15,6 +16,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, and its links."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for each document."""
+    return toxicity_model.toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents packed into training sequences, for the tokenizer in TOKENIZER_DIR."""
     return packing.packed_sequences(table(spark, data_dir, "documents"), tokenizer_file())

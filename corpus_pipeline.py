@@ -9,15 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aptdeals.llm import decontamination, exact_dedup, packing, queries
+from aptdeals.llm import decontamination, exact_dedup, near_duplicates, packing, queries, toxicity
 from aptdeals.llm.tables import table, written
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the toxicity model rejects go."""
+    return toxicity.without_toxic(docs, table(spark, data_dir, "labels"))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest id stays."""
     return exact_dedup.without_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates stays."""
+    return near_duplicates.without_near_duplicates(docs)
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
     return decontamination.without_leaks(docs, table(spark, data_dir, "benchmark"))
@@ -29,7 +39,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_copies),
+    ("near duplicates", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("packing", pack_documents),
 ]
