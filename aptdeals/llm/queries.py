@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aptdeals.llm import decontamination, exact_dedup, near_duplicates, packing, warc
+from aptdeals.llm import decontamination, exact_dedup, licences, line_dedup, near_duplicates, packing, warc
 from aptdeals.llm import toxicity as toxicity_model
 from aptdeals.llm.tables import table
 
@@ -16,6 +16,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
 
 
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in documents."""
+    return licences.licence_notices(table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones have."""
+    return line_dedup.without_repeated_lines(table(spark, data_dir, "documents"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of each document, and its links."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
