@@ -23,7 +23,7 @@ def normalised(text: Column) -> Column:
 
 def bigrams(words: Column) -> Column:
     """Hashes of the distinct pairs of neighbouring words."""
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1), F.xxhash64)
+    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1), lambda a, b: F.xxhash64(a, b))
     return F.array_distinct(pairs)
 
 
@@ -38,38 +38,30 @@ def licence_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATE
 
     A notice is a line, or a paragraph of several lines between blank lines.
     Null and empty texts have none; repeated rows repeat their notices."""
-    spark = docs.sparkSession
-    # A fixed list of some sixty short texts, which becomes a literal of the plan.
-    known = spark.createDataFrame(templates, "licence string, text string").select(
-        "licence", bigrams(split_words(normalised(F.col("text")))).alias("pairs")
-    )
-    rows = [(r.licence, r.pairs) for r in known.collect()]
-    by_size: dict[int, list] = {}
-    for licence, pairs in rows:
-        by_size.setdefault(len(pairs), []).append(F.struct(F.lit(licence).alias("licence"), F.array(*map(F.lit, pairs)).alias("pairs")))
-    low = min(by_size) * similarity / (2 - similarity)
-    high = max(by_size) * (2 - similarity) / similarity
+    # A fixed list of some sixty short texts.
+    known = docs.sparkSession.createDataFrame([(n, *t) for n, t in enumerate(templates)], "template int, licence string, text string")
+    known = known.select("template", "licence", bigrams(split_words(normalised(F.col("text")))).alias("pairs"))
+    known = known.select("template", "licence", F.size("pairs").alias("template_size"), F.explode("pairs").alias("pair"))
+    sizes = known.agg(F.min("template_size"), F.max("template_size")).first()
+    low, high = sizes[0] * similarity / (2 - similarity), sizes[1] * (2 - similarity) / similarity
 
     text = normalised(doc_text())
     lines = F.split(text, "\n")
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")))
     blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode(F.concat(lines, paragraphs)).alias("block"))
-    sized = blocks.withColumn("words", split_words(F.col("block"))).where(F.size("words").between(low + 1, 4 * high))
-    paired = sized.select("doc_id", "block", bigrams(F.col("words")).alias("found"))
-
-    size = F.size("found")
-    best = F.lit(None).cast("struct<similarity:double,licence:string>")
-    for n, same_size in by_size.items():
-        scores = F.transform(
-            F.array(*same_size),
-            lambda t, n=n: F.struct(
-                (2.0 * F.size(F.array_intersect(F.col("found"), t["pairs"])) / (size + n)).alias("similarity"), t["licence"].alias("licence")
-            ),
-        )
-        in_reach = 2 * F.least(size, F.lit(n)) >= similarity * (size + n)
-        best = F.greatest(best, F.when(in_reach, F.array_max(scores))) if n != next(iter(by_size)) else F.when(in_reach, F.array_max(scores))
-    return (
-        paired.withColumn("best", best)
-        .where(F.col("best.similarity") >= similarity)
-        .select("doc_id", "best.licence", "best.similarity", F.trim("block").alias("notice"))
+    worded = blocks.select("doc_id", F.trim("block").alias("notice"), F.explode(F.array(split_words(F.col("block")))).alias("words"))
+    # Exploding a one-element array keeps Spark from computing the pairs once for each use.
+    paired = worded.where(F.size("words") > low).select("doc_id", "notice", F.explode(F.array(bigrams(F.col("words")))).alias("pairs"))
+    sized = paired.withColumns({"size": F.size("pairs"), "block_id": F.monotonically_increasing_id()}).where(F.col("size").between(low, high))
+    in_reach = 2 * F.least("size", "template_size") >= similarity * (F.col("size") + F.col("template_size"))
+    shared = (
+        sized.select("doc_id", "notice", "size", "block_id", F.explode("pairs").alias("pair"))
+        .join(F.broadcast(known), "pair")
+        .where(in_reach)
+        .groupBy("block_id", "doc_id", "notice", "template", "licence", (F.col("size") + F.col("template_size")).alias("sizes"))
+        .agg(F.count(F.lit(1)).alias("common"))
+        .withColumn("similarity", 2.0 * F.col("common") / F.col("sizes"))
+        .where(F.col("similarity") >= similarity)
     )
+    best = F.max(F.struct("similarity", "licence")).alias("best")
+    return shared.groupBy("block_id", "doc_id", "notice").agg(best).select("doc_id", "best.licence", "best.similarity", "notice")

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aptdeals.llm import decontamination, exact_dedup, licences, line_dedup, near_duplicates, packing, warc
+from aptdeals.llm import decontamination, exact_dedup, html_text, licences, line_dedup, near_duplicates, packing, warc
+from aptdeals.llm import personal_data as personal
 from aptdeals.llm import toxicity as toxicity_model
 from aptdeals.llm.tables import table
 
@@ -21,6 +22,16 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.licence_notices(table(spark, data_dir, "documents"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in documents, as spans."""
+    return personal.personal_data(table(spark, data_dir, "documents"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of web pages."""
+    return html_text.main_text(table(spark, data_dir, "pages"))
+
+
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones have."""
     return line_dedup.without_repeated_lines(table(spark, data_dir, "documents"))

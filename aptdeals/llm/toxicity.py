@@ -6,9 +6,10 @@ to a shared model of one letter less, which is estimated over all documents.
 Rare or inflected insults so get their weight from their stems, and words that
 neither class has seen weigh nothing.
 
-A text's evidence is the log-likelihood ratio of both models for each letter,
-averaged over its most toxic passage and over the whole text. A logistic
-function of the two, fitted on labelled rows, gives the score.
+A text's evidence is the log-likelihood ratio of both models, averaged over its
+most toxic passages of one and of three words and over the letters of the whole
+text. A logistic function of the three gives the score. It is fitted on labelled
+rows that the models have not counted, so rare words weigh what they should.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from aptdeals.llm.words import in_chunks
 ORDER = 6
 DISCOUNT = 0.75
 #: Words of the passages over which evidence is averaged.
-PASSAGE_WORDS = 12
+PASSAGE_WORDS = (1, 3)
+#: One labelled row in so many is kept for fitting the logistic function.
+CALIBRATION_SHARE = 5
 THRESHOLD = 0.3
 #: Labelled rows on which the logistic function is fitted, about.
 CALIBRATION_ROWS = 20_000
@@ -124,15 +127,15 @@ def _is_letter(codes: np.ndarray) -> np.ndarray:
 
 
 def text_evidence(texts: list[str], evidence: np.ndarray) -> np.ndarray:
-    """For each text the evidence per letter of its most toxic passage and of
-    the whole text; zeros for a text without letters."""
+    """For each text the evidence per word of its most toxic passages, and per
+    letter of the whole text; zeros for a text without letters."""
     parts = [np.frombuffer((t.lower() + "\n").encode("utf-32-le", "surrogatepass"), np.uint32) for t in texts]
     codes = np.concatenate(parts).astype(np.int64)
     letter = _is_letter(codes)
     # Each word with the character after it, which stands for its end.
     keep = letter | np.concatenate(([False], letter[:-1]))
     codes, letter = np.where(letter, codes, _END)[keep], letter[keep]
-    out = np.zeros((len(texts), 2))
+    out = np.zeros((len(texts), len(PASSAGE_WORDS) + 1))
     if not len(codes):
         return out
     ends = np.flatnonzero(~letter)
@@ -155,11 +158,11 @@ def text_evidence(texts: list[str], evidence: np.ndarray) -> np.ndarray:
     first = 0
     for row, end in enumerate(last.tolist()):
         if end > first:
-            sums = np.cumsum([np.concatenate(([0], x[first:end])) for x in (words, lengths)], 1)
-            n = min(PASSAGE_WORDS, end - first)
-            passages = sums[:, n:] - sums[:, :-n]
-            typical = max(passages[1].mean(), 1.0)
-            out[row] = (passages[0] / np.maximum(passages[1], typical)).max(), sums[0, -1] / sums[1, -1]
+            sums = np.concatenate(([0], np.cumsum(words[first:end])))
+            for column, n in enumerate(PASSAGE_WORDS):
+                n = min(n, end - first)
+                out[row, column] = (sums[n:] - sums[:-n]).max() / n
+            out[row, -1] = sums[-1] / lengths[first:end].sum()
         first = end
     return out
 
@@ -168,7 +171,7 @@ def _scorer(model: Broadcast) -> Callable[[Iterator[pd.Series]], Iterator[pd.Ser
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             found = [text_evidence(chunk, model.value.evidence) for _, chunk in in_chunks(texts)]
-            features = np.concatenate([*found, np.zeros((0, 2))])
+            features = np.concatenate([*found, np.zeros((0, len(PASSAGE_WORDS) + 1))])
             yield pd.Series(logistic(features, model.value.weights))
 
     return score
@@ -178,7 +181,7 @@ def _measure(evidence: Broadcast) -> Callable[[Iterator[pd.Series]], Iterator[pd
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             found = [text_evidence(chunk, evidence.value) for _, chunk in in_chunks(texts)]
-            yield pd.Series(np.concatenate([*found, np.zeros((0, 2))]).tolist(), dtype=object)
+            yield pd.Series(np.concatenate([*found, np.zeros((0, len(PASSAGE_WORDS) + 1))]).tolist(), dtype=object)
 
     return measure
 
@@ -206,7 +209,8 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Without labelled rows every text scores the same."""
     spark = docs.sparkSession
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    letters = letter_evidence(written(word_counts(docs, labels), "word-counts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE))
+    letters = letter_evidence(written(word_counts(docs, labels.where(part > 0)), "word-counts"))
     # At most one row for each slot reaches the Spark driver. Of letters that share a slot the longer and stronger count.
     by_slot = letters.groupBy(slot(F.col("letters")).alias("slot")).agg(
         F.max_by("evidence", F.struct(F.char_length("letters"), F.abs("evidence"))).cast("float").alias("evidence")
@@ -215,13 +219,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     table = by_slot.toArrow()
     evidence[table["slot"].to_numpy()] = table["evidence"].to_numpy()
     shared = spark.sparkContext.broadcast(evidence)
-    share = labels.count() // CALIBRATION_ROWS + 1
-    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select(F.col("doc_id").cast("long").alias("labelled_id"), "toxic")
+    rest = labels.where(part == 0)
+    share = rest.count() // CALIBRATION_ROWS + 1
+    sample = rest.where(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")).bitwiseXOR(F.lit(91)), F.lit(share)) == 0).select(F.col("doc_id").cast("long").alias("labelled_id"), "toxic")
     measured = docs.join(F.broadcast(sample), F.col("doc_id").cast("long") == sample["labelled_id"]).select(
         F.pandas_udf(_measure(shared), "array<double>")(doc_text()).alias("features"), F.col("toxic").alias("is_toxic")
     )
     rows = measured.toPandas()
-    features = np.array(rows["features"].tolist(), float).reshape(-1, 2)
+    features = np.array(rows["features"].tolist(), float).reshape(-1, len(PASSAGE_WORDS) + 1)
     return ToxicityModel(evidence, fit_logistic(features, rows["is_toxic"].to_numpy(float)))
 
 

@@ -86,10 +86,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     Of equal payloads of at least 100 bytes the smallest page_id is stored as
     a response and the others as revisits of it; smaller payloads are stored
     every time. A null html is an empty payload. A page_id that repeats with
-    its payload gives a response each time. The rebalance hint keeps an
-    archive near Spark's advisory partition size, so a reader can hold it."""
-    records = archive_records(pages).hint("rebalance")
-    records.write.option("lineSep", _END * 2).option("compression", "gzip").text(folder)
+    its payload gives a response each time. An archive holds a partition of the
+    join by digest, which adaptive execution keeps near its advisory size."""
+    archive_records(pages).write.option("lineSep", _END * 2).option("compression", "gzip").text(folder)
 
 
 def parse_archive(stream) -> Iterator[tuple[dict[str, str], bytes]]:
