@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aptdeals.functions import (
@@ -71,6 +71,9 @@ def clean_raw(raw: DataFrame) -> DataFrame:
         return blank_if_null(c) if c in cols else F.lit("")
 
     year = to_int_or_zero(text("deal_year"))
+    date = calendar_date(year, zfill2(strip_ws(text("deal_month"))), zfill2(strip_ws(text("deal_day"))))
+    # A real date names its month and day in one way only, however the batch
+    # wrote them, so a sale always lands in the same partition.
     out = [
         "src_seq",
         "batch_id",
@@ -80,11 +83,9 @@ def clean_raw(raw: DataFrame) -> DataFrame:
         to_int_or_zero(decomma(text("price"))).alias("price"),
         to_int_or_zero(text("build_year")).alias("build_year"),
         year.alias("deal_year"),
-        zfill2(text("deal_month")).alias("deal_month"),
-        zfill2(text("deal_day")).alias("deal_day"),
-        calendar_date(year, zfill2(strip_ws(text("deal_month"))), zfill2(strip_ws(text("deal_day")))).alias(
-            "deal_date"
-        ),
+        F.coalesce(F.date_format(date, "MM"), zfill2(text("deal_month"))).alias("deal_month"),
+        F.coalesce(F.date_format(date, "dd"), zfill2(text("deal_day"))).alias("deal_day"),
+        date.alias("deal_date"),
         to_double_or_zero(text("area")).alias("area"),
         strip_ws(text("dong")).alias("dong"),
         to_int_or_zero(text("floor")).alias("floor"),
@@ -172,7 +173,7 @@ def union_batches(batches: list[DataFrame]) -> DataFrame:
     """Appends landed batches by column name, keeping duplicates; a column a
     batch lacks is null there. With no batches, an empty raw frame."""
     if not batches:
-        raise ValueError("union_batches needs at least one frame; read an empty landing instead")
+        return SparkSession.active().createDataFrame([], RAW_TRADES)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from aptdeals.functions import blank_if_null, strip_ws
 from aptdeals.functions.dates import month_index
+from aptdeals.operators.components import connected_components
 from aptdeals.operators.marts import ppp
 from aptdeals.operators.quantiles import exact_median
 from aptdeals.schemas import KEY
@@ -23,36 +24,20 @@ from aptdeals.schemas import KEY
 
 # --- complex identities -------------------------------------------------------------
 
-def complex_identity_resolution(raw: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def complex_identity_resolution(raw: DataFrame) -> DataFrame:
     """Groups complex-name spellings of a district that share an apartment
-    sequence code. Names and codes form a bipartite graph per district; its
-    connected components are found by min-label propagation (each round one
-    join and one aggregation per side) until no label changes. complex_id is
-    the smallest name of the component by code point."""
-    edges = (
+    sequence code, directly or through other names. complex_id is the smallest
+    name of the group by code point."""
+    names = (
         raw.select("lawd_cd", strip_ws(blank_if_null("apt_name")).alias("apt_name"), "apt_seq")
         .where(F.col("apt_seq").isNotNull() & (F.col("apt_seq") != ""))
         .distinct()
-        .checkpoint()
+        .withColumn("node", F.struct("lawd_cd", "apt_name"))
     )
-    labels = edges.select("lawd_cd", "apt_name").distinct().withColumn("label", F.col("apt_name"))
-    for i in range(max_rounds):
-        by_code = edges.join(labels, ["lawd_cd", "apt_name"]).groupBy("lawd_cd", "apt_seq").agg(
-            F.min("label").alias("label")
-        )
-        new = edges.join(by_code, ["lawd_cd", "apt_seq"]).groupBy("lawd_cd", "apt_name").agg(
-            F.min("label").alias("label")
-        )
-        # Reliable checkpoints (to spark.checkpoint.dir) keep the lineage of
-        # the loop short and survive executor loss.
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
-        changed = new.join(labels.withColumnRenamed("label", "old"), ["lawd_cd", "apt_name"]).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("lawd_cd", "apt_name", F.col("label").alias("complex_id"))
+    # Names with one code are linked to the smallest of them, not to each other.
+    first = names.groupBy("lawd_cd", "apt_seq").agg(F.min("node").alias("first"))
+    groups = connected_components(names.join(first, ["lawd_cd", "apt_seq"]).select("node", "first"))
+    return groups.select("node.lawd_cd", "node.apt_name", F.col("component.apt_name").alias("complex_id"))
 
 
 # --- repeat-sales index ----------------------------------------------------------------
@@ -225,21 +210,22 @@ def price_anomaly_model(
     month; the spread is the complex's median absolute deviation of log
     residuals over all months, scaled to a standard deviation and floored at
     `min_scale` (so a complex of near-identical prices does not flag trivial
-    differences). Trades with a robust z-score beyond `threshold`, in months
-    with at least `min_trades` trades of the complex, are listed."""
+    differences). A month with fewer than `min_trades` trades has no median of
+    its own to speak of, so its trades are held against the complex's median
+    over all months. Trades with a robust z-score beyond `threshold` are listed."""
     d = detail.withColumn("log_ppp", F.log(ppp()))
     cm = ["lawd_cd", "apt_name", "deal_year", "deal_month"]
     month_trades = d.groupBy(*cm).agg(F.count(F.lit(1)).alias("month_trades"))
-    d = d.join(exact_median(d, cm, "log_ppp", "normal_log"), cm).join(month_trades, cm)
+    overall = exact_median(d, cm[:2], "log_ppp", "usual_log")
+    d = d.join(exact_median(d, cm, "log_ppp", "month_log"), cm).join(month_trades, cm).join(overall, cm[:2])
+    d = d.withColumn("normal_log", F.when(F.col("month_trades") >= min_trades, F.col("month_log")).otherwise(F.col("usual_log")))
     d = d.withColumn("resid", F.col("log_ppp") - F.col("normal_log"))
     mad = exact_median(d, ["lawd_cd", "apt_name"], F.abs(F.col("resid")), "mad")
     d = d.join(mad, ["lawd_cd", "apt_name"]).withColumn(
         "scale", F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(min_scale))
     )
     z = F.col("resid") / F.col("scale")
-    return d.where(
-        (F.col("month_trades") >= min_trades) & (F.abs(z) > threshold)
-    ).select(
+    return d.where(F.abs(z) > threshold).select(
         *KEY,
         F.exp("log_ppp").alias("price_per_pyeong"),
         F.exp("normal_log").alias("normal_price_per_pyeong"),

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aptdeals.sources.xml_responses import explode_items, item_fields, parse_documents
+from aptdeals.functions import blank_if_null, decomma
+from aptdeals.sources.xml_responses import TAGS, explode_items, item_fields, parse_documents
 
 UNIT = ["run_id", "lawd_cd", "deal_ymd", "page"]
 
@@ -142,7 +143,7 @@ def parsed_once(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_documents(responses)
     rows = (
         parsed.select(*FACT_COLUMNS, F.posexplode_outer("items").alias("pos", "item"))
-        .select(*FACT_COLUMNS, "pos", *item_fields(F.col("item")))
+        .select(*FACT_COLUMNS, "pos", *item_fields(F.col("item")), decomma(blank_if_null(F.col("item")[TAGS["price"]])).alias("listed_price"))
         .dropDuplicates(["response_id", "pos"])
         .checkpoint()
     )
@@ -177,8 +178,8 @@ def withdrawn_trades(responses: DataFrame) -> DataFrame:
 def response_changes(responses: DataFrame) -> DataFrame:
     """Between consecutive accepted fetches of one district and month: sales
     added and removed, as multiset differences of (name, price, area, floor,
-    day). Counts per sale are joined, never pairs of rows."""
-    sale = ["apt_name", "price", "area", "floor", "deal_day"]
+    day), the price as listed but for its commas. Counts per sale are joined, never pairs of rows."""
+    sale = ["apt_name", "listed_price", "area", "floor", "deal_day"]
     facts, items = parsed_once(responses)
     acc = facts.where(F.col("status") == "accepted")
     w = Window.partitionBy("lawd_cd", "deal_ymd").orderBy("fetched_at", "response_id")
@@ -213,16 +214,20 @@ def response_changes(responses: DataFrame) -> DataFrame:
 
 
 def follow_up_requests(
-    responses: DataFrame, max_pages: int, first_seq: int = 0, page_size: int = PAGE_SIZE
+    responses: DataFrame, max_pages: int | None = None, first_seq: int = 0, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Requests for the pages after an accepted page whose totalCount says
-    more rows exist, up to `max_pages` pages per unit: one row per (run,
-    district, month, page), numbered by `seq` after `first_seq` in district,
+    more rows exist, up to `max_pages` pages per unit if given, without those
+    already answered: one row per (run, district, month, page), numbered by `seq` after `first_seq` in district,
     month and page order (truncated pages are few, so one window suffices)."""
-    c = classified(responses).where((F.col("status") == "accepted") & (F.col("total_count") > F.col("item_count")))
-    last_page = F.least(F.lit(max_pages), F.ceil(F.col("total_count") / F.lit(page_size)).cast("int"))
+    page = ["run_id", "lawd_cd", "deal_ymd", "page"]
+    accepted = classified(responses).where(F.col("status") == "accepted")
+    c = accepted.where(F.col("total_count") > F.col("item_count"))
+    last_page = F.ceil(F.col("total_count") / F.lit(page_size)).cast("int")
+    if max_pages is not None:
+        last_page = F.least(F.lit(max_pages), last_page)
     nxt = c.where(F.col("page") < last_page).select(
         "run_id", "lawd_cd", "deal_ymd", F.explode(F.sequence(F.col("page") + 1, last_page)).alias("page")
-    ).distinct()
+    ).distinct().join(accepted.select(*page), page, "left_anti")
     order = Window.partitionBy("run_id").orderBy("lawd_cd", "deal_ymd", "page")
     return nxt.withColumn("seq", (F.lit(first_seq) + F.row_number().over(order)).cast("int"))

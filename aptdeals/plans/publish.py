@@ -31,11 +31,21 @@ def publish_marts(store: DataFrame, names: Mapping[str, str] | None = None) -> l
     return list(MART_NAMES)
 
 
-def read_mart(spark: SparkSession, name: str) -> DataFrame:
-    """A published mart, whole, by name."""
+def write_marts(store: DataFrame, folder: str, names: Mapping[str, str] | None = None) -> None:
+    """Writes the three marts as Parquet tables below `folder`, replacing
+    earlier ones, so that other sessions and tools can read them."""
+    detail = marts.trade_detail(store, names)
+    tables = {DETAIL_VIEW: detail, SUMMARY_VIEW: marts.monthly_summary(detail), RANKED_VIEW: marts.ranked_trades(detail)}
+    for name, mart in tables.items():
+        mart.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+
+
+def read_mart(spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
+    """A published mart, whole, by name: the session's view, or the table that
+    `write_marts` put below `folder`."""
     if name not in MART_NAMES:
         raise ValueError(f"unknown mart {name!r}; published marts are {MART_NAMES}")
-    return spark.table(name)
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}") if folder else spark.table(name)
 
 
 def mart_counts(spark: SparkSession) -> DataFrame:

@@ -54,12 +54,11 @@ def run(
     partitions: int = 4,
     pause_sec: float = 0.2,
     sleep: Callable[[float], None] | None = None,
-    max_pages: int = 1,
+    max_pages: int | None = None,
 ) -> list[RunResult]:
     """Executes every run row of `runs` (the fetch_runs schema): fetch, land,
-    load and publish. Only the first page of each unit is requested unless
-    `max_pages` > 1, when pages an accepted answer reports as missing are
-    requested too. A run that fetched no accepted items writes nothing to the
+    load and publish. Pages that an accepted first page reports as missing are
+    requested too, up to `max_pages` pages of a unit if it is given. A run that fetched no accepted items writes nothing to the
     store, as the original pipeline stops early."""
     import time
 
@@ -71,7 +70,7 @@ def run(
         responses_at = fresh_folder(spark, f"responses-{run_id}")
         fetch = dict(partitions=partitions, pause_sec=pause_sec, sleep=sleep or time.sleep)
         responses = land_responses(fetch_responses(grid, transport_factory, **fetch), f"{responses_at}/first-pages")
-        if max_pages > 1:
+        if max_pages != 1:
             last_seq = grid.agg(F.max("seq")).first()[0] or 0
             more = follow_up_requests(responses, max_pages, first_seq=last_seq)
             if not more.isEmpty():
@@ -103,7 +102,7 @@ def run_backfill(
     """Backfill of the given districts (in order, repeats kept) for every
     month from start_ymd to end_ymd inclusive."""
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    rid = run_id if run_id is not None else int(now.strftime("%Y%m%d%H%M%S"))
+    rid = run_id if run_id is not None else int(now.timestamp())
     row = _run_row(spark, rid, "backfill", list(districts), start_ymd, end_ymd, now)
     return run(spark, store, row, transport_factory, **kwargs)[0]
 
@@ -120,6 +119,6 @@ def run_refresh(
     """The scheduled refresh: the months from as_of minus 30 days to as_of
     (default now) for the given districts."""
     now = as_of or datetime.now(timezone.utc).replace(tzinfo=None)
-    rid = run_id if run_id is not None else int(now.strftime("%Y%m%d%H%M%S"))
+    rid = run_id if run_id is not None else int(now.timestamp())
     row = _run_row(spark, rid, "refresh", list(districts), None, None, now)
     return run(spark, store, row, transport_factory, **kwargs)[0]

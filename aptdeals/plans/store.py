@@ -91,7 +91,14 @@ class TradeStore:
 
     def _overwrite_from(self, staged: str) -> None:
         rows = self.spark.read.schema(schemas.TRADE_STORE).parquet(staged).select(*schemas.STORE_COLUMNS)
-        self._write(rows, mode="overwrite")
+        # Staged files already hold one table partition each, in store order.
+        (
+            rows.sortWithinPartitions(*schemas.PARTITION_COLUMNS, *STORE_SORT)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*schemas.PARTITION_COLUMNS)
+            .parquet(self.path)
+        )
 
     def exists(self) -> bool:
         try:

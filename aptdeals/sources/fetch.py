@@ -11,6 +11,7 @@ on a lazy plan would fetch again.
 
 from __future__ import annotations
 
+import http.client
 import sys
 import time
 import urllib.error
@@ -72,7 +73,7 @@ class HttpTransport:
             return Reply(e.code, None, "http", _ms(start))
         except TimeoutError:
             return Reply(None, None, "timeout", _ms(start))
-        except (urllib.error.URLError, ConnectionError, OSError):
+        except (urllib.error.URLError, http.client.HTTPException, OSError):
             return Reply(None, None, "connection", _ms(start))
 
 
@@ -114,6 +115,13 @@ def fetch_unit(
     return out
 
 
+def response_id(run_id: int, seq: int, attempt: int) -> int:
+    """The id of one attempt of a run's request number `seq`."""
+    if not 0 <= seq < 10**8 or not 0 <= run_id < 9 * 10**9:
+        raise ValueError(f"run {run_id} or request {seq} is too large for a response id")
+    return run_id * 10**9 + seq * 10 + attempt
+
+
 def fetch_responses(
     requests: DataFrame,
     transport_factory: Callable[[], object],
@@ -126,8 +134,8 @@ def fetch_responses(
     lawd_cd, deal_ymd and optionally page). `partitions` tasks fetch in
     parallel; each pauses `pause_sec * partitions` after a unit, which keeps
     the overall rate at one unit per `pause_sec`. response_id is
-    run_id * 10^6 + seq * 10 + attempt, so a rerun yields the same ids;
-    seq must stay below 100000 and attempts below 10."""
+    run_id * 10^9 + seq * 10 + attempt, so a rerun yields the same ids; a
+    run_id or seq that leaves no room for this raises an error."""
     if max_attempts >= 10:
         raise ValueError("at most 9 attempts fit in a response id")
     cols = requests.columns
@@ -138,12 +146,12 @@ def fetch_responses(
     def fetch_partition(batches):
         transport = transport_factory()
         for pdf in batches:
-            rows = []
             for req in pdf.to_dict("records"):
+                rows = []
                 for a in fetch_unit(transport, req, sleep=sleep, max_attempts=max_attempts):
                     rows.append(
                         {
-                            "response_id": int(req["run_id"]) * 1_000_000 + int(req["seq"]) * 10 + a["attempt"],
+                            "response_id": response_id(int(req["run_id"]), int(req["seq"]), a["attempt"]),
                             "run_id": req["run_id"],
                             "lawd_cd": req["lawd_cd"],
                             "deal_ymd": req["deal_ymd"],
@@ -152,9 +160,9 @@ def fetch_responses(
                         }
                     )
                 sleep(per_task_pause)
-            frame = pd.DataFrame(rows, columns=out_columns)
-            frame["fetched_at"] = pd.to_datetime(frame["fetched_at"])
-            yield frame.astype({"http_status": "Int64", "elapsed_ms": "Int64", "attempt": "int32", "page": "int32"})
+                frame = pd.DataFrame(rows, columns=out_columns)
+                frame["fetched_at"] = pd.to_datetime(frame["fetched_at"])
+                yield frame.astype({"http_status": "Int64", "elapsed_ms": "Int64", "attempt": "int32", "page": "int32"})
 
     spread = reqs.repartition(partitions, "run_id", "seq")
     return spread.mapInPandas(fetch_partition, schemas.API_RESPONSES)

@@ -56,6 +56,7 @@ RESPONSE_SCHEMA = T.StructType(
                         T.StructType([T.StructField("item", T.ArrayType(ITEM_SCHEMA, True), True)]),
                         True,
                     ),
+                    T.StructField("item", T.ArrayType(ITEM_SCHEMA, True), True),
                     T.StructField("numOfRows", T.StringType(), True),
                     T.StructField("pageNo", T.StringType(), True),
                     T.StructField("totalCount", T.StringType(), True),
@@ -63,10 +64,15 @@ RESPONSE_SCHEMA = T.StructType(
             ),
             True,
         ),
+        T.StructField("item", T.ArrayType(ITEM_SCHEMA, True), True),
         T.StructField(CORRUPT, T.StringType(), True),
     ]
 )
 
+# The first resultCode element, wherever it stands; Spark's reader only takes
+# elements at a fixed place, and some error replies have an envelope of their own.
+FIRST_RESULT_CODE = r"<resultCode(?:\s[^>]*)?>([^<]*)</resultCode"
+
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -102,7 +108,11 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
     doc = F.from_xml(F.col(body), RESPONSE_SCHEMA, XML_OPTIONS)
     parsed = spread_for_parsing(responses).withColumn("doc", doc)
     well_formed = F.col(body).isNotNull() & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    code = F.when(well_formed, F.col("doc.header.resultCode"))
+    # The reader stops at the end of the root element, after which no text may follow.
+    well_formed = well_formed & F.rtrim(F.translate(F.col(body), "\r\n\t", "   ")).endswith(">")
+    in_place = F.col("doc.header.resultCode")
+    elsewhere = F.regexp_extract(F.col(body), FIRST_RESULT_CODE, 1)
+    code = F.when(well_formed, F.when(F.col(body).contains("<resultCode"), F.coalesce(F.nullif(elsewhere, F.lit("")), in_place, F.lit(""))))
     status = (
         F.when(F.col("http_status").isNull(), F.lit("no_reply"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
@@ -111,7 +121,8 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
         .otherwise(F.lit("accepted"))
     )
     accepted = status == "accepted"
-    items = F.when(accepted, F.coalesce(F.col("doc.body.items.item"), F.array().cast(T.ArrayType(ITEM_SCHEMA))))
+    none = F.array().cast(T.ArrayType(ITEM_SCHEMA))
+    items = F.when(accepted, F.concat(*[F.coalesce(F.col(at), none) for at in ("doc.body.items.item", "doc.body.item", "doc.item")]))
     return parsed.withColumns(
         {
             "result_code": code,

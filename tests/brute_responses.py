@@ -62,6 +62,7 @@ def item_row(item) -> dict:
         if name in ("deal_month", "deal_day"):
             v = v.rjust(2, "0")
         out[name] = v
+    out["listed_price"] = (item.findtext("dealAmount") or "").replace(",", "")
     return out
 
 
@@ -171,7 +172,7 @@ def response_changes(data_dir: str) -> list[tuple]:
     for u, rs in _accepted_by_unit(data_dir).items():
         def ms(c):
             return Counter(
-                (d["apt_name"], d["price"], d["area"], d["floor"], d["deal_day"]) for d in map(item_row, c[2])
+                (d["apt_name"], d["listed_price"], d["area"], d["floor"], d["deal_day"]) for d in map(item_row, c[2])
             )
         for (pr, pc), (r, c) in zip(rs, rs[1:]):
             a, b = ms(c), ms(pc)

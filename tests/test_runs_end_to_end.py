@@ -77,7 +77,7 @@ def test_documents_read_from_files(spark):
     ]
 
 
-def test_later_pages_are_fetched_when_asked(spark):
+def test_later_pages_are_fetched(spark):
     big = [item(f"N{i}", str(50000 + i), "11", "5", floor=str(i % 40)) for i in range(1500)]
 
     def paged():
@@ -89,10 +89,6 @@ def test_later_pages_are_fetched_when_asked(spark):
 
         return Pages()
 
-    one = TradeStore(spark, fresh_folder(spark, "pages-1"))
-    run_backfill(spark, one, ["11110"], "202511", "202511", paged, run_id=11, sleep=lambda s: None, partitions=1)
-    assert one.read().count() == 1000
-    two = TradeStore(spark, fresh_folder(spark, "pages-2"))
-    r = run_backfill(spark, two, ["11110"], "202511", "202511", paged, run_id=12, sleep=lambda s: None,
-                     partitions=1, max_pages=3)
-    assert r.fetched == 2 and two.read().count() == 1500
+    store = TradeStore(spark, fresh_folder(spark, "pages"))
+    r = run_backfill(spark, store, ["11110"], "202511", "202511", paged, sleep=lambda s: None, partitions=1)
+    assert r.fetched == 2 and store.read().count() == 1500
