@@ -91,7 +91,8 @@ def find_leaks(words: np.ndarray, text_ends: np.ndarray, block: Block) -> list[l
         wanted = block.words[number]
         first, last = max(shift, text_starts[text]), min(shift + len(wanted), text_ends[text])
         same = words[first:last] == wanted[first - shift : last - shift]
-        start, end = best_stretch(same)
+        # The whole overlap if enough of the item agrees, else its best stretch.
+        start, end = (0, len(same)) if same.sum() >= MIN_SHARE * len(wanted) else best_stretch(same)
         matched = int(same[start:end].sum())
         if matched >= min(MIN_WORDS, np.ceil(MIN_SHARE * len(wanted))) and matched >= MIN_SHARE * (end - start):
             row = (int(first - text_starts[text]) + start, end - start, matched)
