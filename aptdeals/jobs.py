@@ -400,13 +400,13 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-# --- streams ---------------------------------------------------------------------------
+# --- streams: a pattern, unlike a plain path, may name one file or a folder of part files ---
 
 def stream_load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """raw_trades read as a file stream and upserted per micro-batch onto a
     copy of the stored table."""
     store = _fresh_store(spark, data_dir)
-    stream = stream_loads.read_landing_stream(spark, f"{data_dir}/raw_trades.parquet")
+    stream = stream_loads.read_landing_stream(spark, f"{data_dir}/raw_trades.parque[t]")
     stream_loads.stream_load_trades(
         store, stream, fresh_folder(spark, "checkpoint"), fresh_folder(spark, "rejects"), LOAD_TS
     )
@@ -417,7 +417,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary table kept current while raw_trades streams in."""
     store = _fresh_store(spark, data_dir)
     summary_path = fresh_folder(spark, "monthly-summary")
-    stream = stream_loads.read_landing_stream(spark, f"{data_dir}/raw_trades.parquet")
+    stream = stream_loads.read_landing_stream(spark, f"{data_dir}/raw_trades.parque[t]")
     stream_loads.stream_monthly_summary(
         store, stream, summary_path, fresh_folder(spark, "checkpoint"), fresh_folder(spark, "rejects"), LOAD_TS
     )
@@ -427,7 +427,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """api_responses read as a file stream and parsed as responses arrive."""
     items_path = fresh_folder(spark, "parsed-items")
-    stream = stream_responses.read_response_stream(spark, f"{data_dir}/api_responses.parquet")
+    stream = stream_responses.read_response_stream(spark, f"{data_dir}/api_responses.parque[t]")
     stream_responses.stream_parse_responses(
         stream, items_path, fresh_folder(spark, "malformed"), fresh_folder(spark, "checkpoint")
     )
