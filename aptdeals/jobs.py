@@ -198,11 +198,11 @@ def district_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- loads into the stored table ----------------------------------------------------
 
 def _fresh_store(spark: SparkSession, data_dir: str):
-    return loads.fresh_store_from(spark, Tables(spark, data_dir).trade_store)
+    return loads.store_over(spark, Tables(spark, data_dir).trade_store)
 
 
 def load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed raw row upserted onto a copy of the stored table."""
+    """Every landed raw row upserted onto the stored table as given."""
     store = _fresh_store(spark, data_dir)
     loads.load_raw(store, Tables(spark, data_dir).raw_trades, LOAD_TS, fresh_folder(spark, "rejects"))
     return store.read()
@@ -214,7 +214,7 @@ def newest_batch_id(raw: DataFrame) -> int | None:
 
 
 def merge_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest landed batch merged into a copy of the stored table."""
+    """The newest landed batch merged into the stored table as given."""
     raw = Tables(spark, data_dir).raw_trades
     store = _fresh_store(spark, data_dir)
     batch = newest_batch_id(raw)
@@ -371,8 +371,8 @@ def latest_refresh_time(runs: DataFrame):
 
 
 def backfill_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest successful backfill run's responses loaded onto a copy of
-    the stored table, marts republished."""
+    """The latest successful backfill run's responses loaded onto the stored
+    table as given, marts republished."""
     t = Tables(spark, data_dir)
     run = latest_backfill_run(t.fetch_runs)
     store = _fresh_store(spark, data_dir)
@@ -386,11 +386,10 @@ def backfill_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly refresh as of the latest scheduled run, for the three
-    named districts, onto a copy of the stored table; marts republished."""
+    named districts, onto the stored table as given; marts republished."""
     t = Tables(spark, data_dir)
     as_of = latest_refresh_time(t.fetch_runs)
     store = _fresh_store(spark, data_dir)
-    store.ensure()
     if as_of is None:
         # No scheduled run yet: nothing to refresh.
         return store.read()
@@ -403,8 +402,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams: a pattern, unlike a plain path, may name one file or a folder of part files ---
 
 def stream_load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """raw_trades read as a file stream and upserted per micro-batch onto a
-    copy of the stored table."""
+    """raw_trades read as a file stream and upserted per micro-batch onto
+    the stored table as given."""
     store = _fresh_store(spark, data_dir)
     stream = stream_loads.read_landing_stream(spark, f"{data_dir}/raw_trades.parque[t]")
     stream_loads.stream_load_trades(

@@ -130,10 +130,12 @@ def refresh_responses(
     return scoped.join(latest, "response_id", "left_semi")
 
 
-def fresh_store_from(spark: SparkSession, rows: DataFrame) -> TradeStore:
-    """A new partitioned store seeded with `rows`, for jobs that start from a
-    snapshot of the table."""
-    return TradeStore(spark, fresh_folder(spark, "trade-store")).seed(rows)
+def store_over(spark: SparkSession, rows: DataFrame) -> TradeStore:
+    """A new store that stands on the snapshot `rows`, for jobs that must leave
+    the given table as it is: only the months they touch are written."""
+    store = TradeStore(spark, fresh_folder(spark, "trade-store"), snapshot=rows)
+    store.ensure()
+    return store
 
 
 # Reference SQL (DuckDB): the table after loading every raw row onto

@@ -1,14 +1,17 @@
 """The stored trade table: Parquet partitioned by deal year and month.
 
-An upsert rewrites only the partitions a batch touches. The merged rows of
-those partitions are staged in a folder of their own first and then moved
-into the table with dynamic partition overwrite, so the table is never read
-and overwritten by the same job. Each merge is recorded in a small log in
-the table folder (`_merges`, hidden from readers): "staged" before the
-overwrite, "done" after it. A merge whose overwrite was interrupted (the
-driver lost between replacing one partition and the next) is redone from
-its staged rows before the table is used again; the merge itself is
+An upsert writes only the partitions a batch touches. Partitions that the
+table folder does not hold yet are written straight into it. Merged rows that
+replace stored ones are staged in a folder of their own first and then moved
+in with dynamic partition overwrite, so a partition is never read and
+overwritten by the same job. While that runs, a note in the table folder
+(`_merges`, hidden from readers) names the staged rows; an overwrite cut short
+is redone from them before the table is used again. The merge itself is
 idempotent, so rerunning a load also gives the same table.
+
+A table can stand on a snapshot: rows that are only read. A month's rows come
+from the snapshot until a merge writes that month to the table folder, so
+untouched months are never copied.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from aptdeals import schemas
 from aptdeals.operators.merge import collapse_batch, merge_into, partition_filter
-from aptdeals.session import fresh_folder
+from aptdeals.session import fresh_folder, remove_folder
 
 
 def rebalanced(df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
@@ -46,30 +49,33 @@ STORE_SORT = ["lawd_cd", "apt_name", "deal_date"]
 @dataclass
 class UpsertResult:
     touched: list[tuple[int, str]]
-    staged_at: str | None
+    staged_at: str | None  # where replaced months were staged meanwhile
     rejects_at: str | None
 
 
 class TradeStore:
-    """A trade table at `path`, partitioned by (deal_year, deal_month)."""
+    """A trade table at `path`, partitioned by (deal_year, deal_month), with
+    the months it does not hold taken from `snapshot` (store columns), if given."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, snapshot: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.snapshot = snapshot
 
     LOG_SCHEMA = "merge_id string, staged string, state string"
 
     def _log_dir(self) -> str:
         return f"{self.path}/_merges"
 
-    def _log(self, merge_id: str, staged: str, state: str) -> None:
-        row = self.spark.createDataFrame([(merge_id, staged, state)], self.LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self._log_dir())
+    def _log(self, merge_id: str, staged: str, state: str) -> str:
+        note = f"{self._log_dir()}/{merge_id}-{state}"
+        self.spark.createDataFrame([(merge_id, staged, state)], self.LOG_SCHEMA).coalesce(1).write.json(note)
+        return note
 
     def unfinished_merges(self) -> list[tuple[str, str]]:
         """(merge id, staged folder) of merges staged but never finished."""
         try:
-            log = self.spark.read.schema(self.LOG_SCHEMA).json(self._log_dir())
+            log = self.spark.read.schema(self.LOG_SCHEMA).option("recursiveFileLookup", "true").json(self._log_dir())
             rows = (
                 log.groupBy("merge_id", "staged")
                 .agg(F.max((F.col("state") == "done").cast("int")).alias("done"))
@@ -117,10 +123,20 @@ class TradeStore:
         self._write(empty, mode="errorifexists")
         return True
 
+    def _written(self) -> DataFrame:
+        return self.spark.read.schema(schemas.TRADE_STORE).parquet(self.path).select(*schemas.STORE_COLUMNS)
+
+    def _written_months(self) -> list[tuple[int, str]]:
+        """The partitions in the table folder: at most 12 per year of deals."""
+        return [tuple(r) for r in self._written().select(*schemas.PARTITION_COLUMNS).distinct().collect()]
+
     def read(self) -> DataFrame:
         """The whole table, columns in store order; partition values are read
         as declared (month '01' stays text)."""
-        return self.spark.read.schema(schemas.TRADE_STORE).parquet(self.path).select(*schemas.STORE_COLUMNS)
+        if self.snapshot is None:
+            return self._written()
+        kept = self.snapshot.where(~F.coalesce(partition_filter(self._written_months()), F.lit(False)))
+        return kept.select(*schemas.STORE_COLUMNS).unionByName(self._written())
 
     def seed(self, rows: DataFrame) -> "TradeStore":
         """Writes `rows` (store columns) as the initial partitioned table."""
@@ -175,8 +191,12 @@ class TradeStore:
         ]
         if not touched:
             return UpsertResult([], None, rejects_at)
-        existing = self.read().where(partition_filter(touched))
-        merged = merge_into(existing, collapsed, load_ts)
+        if set(touched).isdisjoint(self._written_months()):
+            known = self.snapshot if self.snapshot is not None else self.spark.createDataFrame([], schemas.TRADE_STORE)
+            merged = merge_into(known.where(partition_filter(touched)), collapsed, load_ts)
+            self._write(merged, mode="overwrite")
+            return UpsertResult(sorted(touched), None, rejects_at)
+        merged = merge_into(self.read().where(partition_filter(touched)), collapsed, load_ts)
         staged = fresh_folder(self.spark, "staged-merge")
         (
             rebalanced(merged, STORE_SORT)
@@ -184,10 +204,11 @@ class TradeStore:
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .parquet(staged)
         )
-        merge_id = uuid.uuid4().hex
-        self._log(merge_id, staged, "staged")
+        note = self._log(uuid.uuid4().hex, staged, "staged")
         self._overwrite_from(staged)
-        self._log(merge_id, staged, "done")
+        # Both were made by this merge and are of no use once it is done.
+        for folder in (note, staged):
+            remove_folder(self.spark, folder)
         return UpsertResult(sorted(touched), staged, rejects_at)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from aptdeals import jobs
 from aptdeals.operators import marts, reports
 from aptdeals.operators.merge import partition_filter
-from aptdeals.plans.loads import fresh_store_from
+from aptdeals.plans.store import TradeStore
+from aptdeals.session import fresh_folder
 from aptdeals.sources.tables import Tables
 
 
@@ -42,7 +43,7 @@ def test_no_python_in_marts_and_reports(spark, sf001):
 
 
 def test_store_reads_prune_partitions(spark, sf001):
-    store = fresh_store_from(spark, Tables(spark, sf001).trade_store)
+    store = TradeStore(spark, fresh_folder(spark, "seeded")).seed(Tables(spark, sf001).trade_store)
     p = plan(store.read().where(partition_filter([(2024, "03"), (2024, "04")])))
     assert re.search(r"PartitionFilters: \[[^\]]*deal_year", p)
     files = store.read().where(partition_filter([(2024, "03")])).select(F.input_file_name()).distinct().collect()
