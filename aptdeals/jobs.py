@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aptdeals.operators import analytics, clean, marts, merge, models, reports, requests, responses
+from aptdeals.operators import analytics, clean, history, marts, merge, models, reports, requests, responses, source_check
 from aptdeals.plans import loads, publish
 from aptdeals.plans.store import TradeStore
 from aptdeals.session import fresh_folder
@@ -269,6 +269,36 @@ def load_delta_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.load_delta_report(t.raw_trades, t.trade_store)
 
 
+def _as_table(df: DataFrame, label: str) -> DataFrame:
+    """`df` written to a folder of its own and read back."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the overwritten columns, written as a table."""
+    return _as_table(history.trade_history(Tables(spark, data_dir).raw_trades), "trade-history")
+
+
+def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per real sale, written as a table."""
+    return _as_table(history.sales_ledger(Tables(spark, data_dir).raw_trades), "sales-ledger")
+
+
+def fill_detail_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table with blank detail columns filled in, written as a new
+    table; the given one stays as it is."""
+    t = Tables(spark, data_dir)
+    filled = source_check.fill_detail_columns(t.trade_store, t.api_responses)
+    return TradeStore(spark, fresh_folder(spark, "filled-store")).seed(filled).read()
+
+
+def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return source_check.reconcile_store(t.trade_store, t.api_responses)
+
+
 # --- analytics over the detail mart -------------------------------------------------
 
 def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,9 +378,9 @@ def read_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's KPI cards over all districts."""
+    """Everything the dashboard shows, over all districts."""
     publish.publish_marts(Tables(spark, data_dir).trade_store)
-    return publish.Dashboard(spark).kpi_cards()
+    return publish.Dashboard(spark).panels()
 
 
 # --- backfill and refresh runs ----------------------------------------------------------
@@ -394,7 +424,9 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         # No scheduled run yet: nothing to refresh.
         return store.read()
     chosen = loads.refresh_responses(t.api_responses, as_of, REFRESH_DISTRICTS)
-    loads.load_landed_responses(store, chosen, fresh_folder(spark, "landing"), LOAD_TS, fresh_folder(spark, "rejects"))
+    loads.load_landed_responses(
+        store, chosen, fresh_folder(spark, "landing"), LOAD_TS, fresh_folder(spark, "rejects"), latest_only=True
+    )
     publish.publish_marts(store.read())
     return store.read()
 

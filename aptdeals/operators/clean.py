@@ -4,6 +4,7 @@ rows without a real deal date, plus profiles of the raw landing."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,8 @@ def conform_columns(raw: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     return joined.select(*out)
 
 
-def clean_raw(raw: DataFrame) -> DataFrame:
-    """Typed rows as the loader stores them, plus src_seq, batch_id and
+def clean_raw(raw: DataFrame, keep: Sequence[str] = ("src_seq", "batch_id")) -> DataFrame:
+    """Typed rows as the loader stores them, plus the columns `keep` and
     landed_at, with deal_date null where year, month and day do not form a
     real calendar date. Missing optional columns are read as null and become
     ''. Unparseable numbers become the sentinel 0."""
@@ -75,8 +76,7 @@ def clean_raw(raw: DataFrame) -> DataFrame:
     # A real date names its month and day in one way only, however the batch
     # wrote them, so a sale always lands in the same partition.
     out = [
-        "src_seq",
-        "batch_id",
+        *keep,
         *(["landed_at"] if "landed_at" in cols else []),
         "lawd_cd",
         strip_ws(text("apt_name")).alias("apt_name"),

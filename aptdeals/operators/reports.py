@@ -82,11 +82,15 @@ def top_trades(detail: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# Columns of the listing.
+LISTING = ["deal_date", "sgg_nm", "dong", "apt_name", "area_pyeong", "floor", "price_eok"]
+
+
 def recent_trades(detail: DataFrame) -> DataFrame:
     """Every given trade, newest deal first, for the listing."""
     return detail.orderBy(
         F.desc("deal_date"), F.desc("price"), "lawd_cd", "apt_name", "area", "floor"
-    ).select("deal_date", "sgg_nm", "dong", "apt_name", "area_pyeong", "floor", "price_eok")
+    ).select(*LISTING)
 
 
 def trend_series(summary: DataFrame) -> DataFrame:

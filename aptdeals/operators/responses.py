@@ -132,7 +132,7 @@ def latest_response_per_unit(responses: DataFrame) -> DataFrame:
     return latest_accepted(responses)
 
 
-FACT_COLUMNS = ["response_id", "lawd_cd", "deal_ymd", "fetched_at", "status"]
+FACT_COLUMNS = ["response_id", "run_id", "lawd_cd", "deal_ymd", "fetched_at", "status"]
 
 
 def parsed_once(responses: DataFrame) -> tuple[DataFrame, DataFrame]:

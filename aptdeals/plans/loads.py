@@ -13,10 +13,9 @@ from pyspark.sql import types as T
 from aptdeals import schemas
 from aptdeals.operators.clean import clean_raw, invalid_dates
 from aptdeals.operators.merge import load_sql
-from aptdeals.operators.responses import latest_accepted
+from aptdeals.operators.responses import parsed_once
 from aptdeals.plans.store import TradeStore, UpsertResult
 from aptdeals.session import fresh_folder
-from aptdeals.sources.xml_responses import explode_items, parse_documents
 
 RAW_FIELDS = ["lawd_cd"] + schemas.ITEM_FIELDS
 
@@ -57,13 +56,19 @@ def number_landing(items: DataFrame) -> DataFrame:
     )
 
 
-def landed_items(responses: DataFrame) -> DataFrame:
+def landed_items(responses: DataFrame, latest_only: bool = False) -> DataFrame:
     """Items of accepted responses as a raw batch: batch_id is the run,
     src_seq numbers rows by run, response and item position; identical
-    repeated responses count once."""
-    items = explode_items(parse_documents(responses), ["run_id", "response_id", "lawd_cd"]).dropDuplicates(
-        ["response_id", "item_pos"]
-    )
+    repeated responses count once. With `latest_only`, only the last accepted
+    response of each district and month is landed. Bodies are parsed once."""
+    facts, items = parsed_once(responses)
+    if latest_only:
+        latest = (
+            facts.where(F.col("status") == "accepted")
+            .groupBy("lawd_cd", "deal_ymd")
+            .agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
+        )
+        items = items.join(latest.select("response_id"), "response_id", "left_semi")
     numbered = number_landing(items)
     return numbered.select(F.col("run_id").alias("batch_id"), "src_seq", *RAW_FIELDS)
 
@@ -93,11 +98,12 @@ def load_landed_responses(
     landing_path: str,
     load_ts: datetime | None = None,
     rejects_path: str | None = None,
+    latest_only: bool = False,
 ) -> UpsertResult | None:
-    """Parses accepted responses, lands them as a raw batch, then loads the
-    landing in order of response and item position. Nothing is written to
+    """Parses accepted responses (see `landed_items`), lands them as a raw
+    batch, then loads the landing in order of response and item position. Nothing is written to
     the store when no items were received."""
-    landed = land_batches(landed_items(responses), landing_path)
+    landed = land_batches(landed_items(responses, latest_only), landing_path)
     if landed.isEmpty():
         return None
     return store.upsert(clean_raw(landed), load_ts=load_ts, order=["src_seq"], rejects_path=rejects_path)
@@ -117,17 +123,14 @@ def refresh_responses(
     districts: Iterable[str],
     lookback_days: int = 30,
 ) -> DataFrame:
-    """The responses a refresh at `as_of` loads: for each chosen district
-    (repeats ignored) and each month from the month of as_of - lookback to
-    the month of as_of, the latest accepted response fetched by as_of."""
-    codes = sorted(set(districts))
-    month_list = refresh_months(as_of, lookback_days)
+    """The responses a refresh at `as_of` chooses from: those for the chosen
+    districts (repeats ignored) and the months from the month of as_of -
+    lookback to the month of as_of that were fetched by then."""
     as_of_col = F.lit(as_of.isoformat(sep=" ")).cast("timestamp")
-    scoped = responses.where(
-        F.col("lawd_cd").isin(codes) & F.col("deal_ymd").isin(month_list) & (F.col("fetched_at") <= as_of_col)
+    months = refresh_months(as_of, lookback_days)
+    return responses.where(
+        F.col("lawd_cd").isin(sorted(set(districts))) & F.col("deal_ymd").isin(months) & (F.col("fetched_at") <= as_of_col)
     )
-    latest = latest_accepted(scoped).select("response_id")
-    return scoped.join(latest, "response_id", "left_semi")
 
 
 def store_over(spark: SparkSession, rows: DataFrame) -> TradeStore:

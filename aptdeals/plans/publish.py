@@ -97,6 +97,21 @@ class Dashboard:
     def listing(self) -> DataFrame:
         return reports.recent_trades(self.detail())
 
+    def panels(self) -> DataFrame:
+        """All panels in one table. `panel` tells them apart: `option` (one row
+        per district to choose), `kpi` (one row), `trend` (per district and
+        month), `top` (ten rows) and `listing` (every trade, for the page to
+        sort). A row fills the columns its panel has; the others are null."""
+        parts = {
+            "option": self.options(),
+            "kpi": self.kpi_cards(),
+            "trend": self.trends(),
+            "top": self.top_ten(),
+            "listing": self.detail().select(*reports.LISTING),
+        }
+        tagged = [rows.select(F.lit(panel).alias("panel"), "*") for panel, rows in parts.items()]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
 
 # Reference SQL (DuckDB): row counts of the three marts over trade_store.
 PUBLISH_MARTS_SQL = f"""
@@ -108,10 +123,15 @@ UNION ALL SELECT 'v_top_ranked_apts', count(*) FROM ({marts.DETAIL_SQL})
 # Reference SQL (DuckDB): the monthly summary mart read back by name.
 READ_MART_SQL = marts.MONTHLY_SUMMARY_SQL
 
-# Reference SQL (DuckDB): the dashboard's KPI cards over all districts.
+# Reference SQL (DuckDB): the dashboard's panels over all districts.
 DASHBOARD_VIEWS_SQL = f"""
-WITH k AS ({reports.KPIS_SQL}), t AS ({reports.TOP_TRADE_SQL})
-SELECT k.total_trades, k.avg_price_eok, k.avg_price_per_pyeong,
+WITH k AS ({reports.KPIS_SQL}), t AS ({reports.TOP_TRADE_SQL}), top AS ({reports.TOP_TRADES_SQL})
+SELECT 'option' AS panel, * FROM ({reports.DISTRICT_OPTIONS_SQL})
+UNION ALL BY NAME
+SELECT 'kpi' AS panel, k.total_trades, k.avg_price_eok, k.avg_price_per_pyeong,
        t.price_eok AS top_price_eok, t.apt_name AS top_apt_name, t.sgg_nm AS top_sgg_nm
 FROM k LEFT JOIN t ON TRUE
+UNION ALL BY NAME SELECT 'trend' AS panel, * FROM ({reports.TREND_SERIES_SQL})
+UNION ALL BY NAME SELECT 'top' AS panel, * FROM top
+UNION ALL BY NAME SELECT 'listing' AS panel, {", ".join(reports.LISTING)} FROM ({marts.DETAIL_SQL})
 """

@@ -123,6 +123,18 @@ class TradeStore:
         self._write(empty, mode="errorifexists")
         return True
 
+    def register(self, name: str) -> None:
+        """Names the table in the session's catalog for SQL, or adds new months to
+        a name given before. Rows inserted there without a created_at take the
+        current time."""
+        stamped = {"created_at": " DEFAULT current_timestamp()"}
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}{stamped.get(f.name, '')}" for f in schemas.TRADE_STORE)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+            f" PARTITIONED BY ({', '.join(schemas.PARTITION_COLUMNS)}) LOCATION '{self.path}'"
+        )
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
     def _written(self) -> DataFrame:
         return self.spark.read.schema(schemas.TRADE_STORE).parquet(self.path).select(*schemas.STORE_COLUMNS)
 

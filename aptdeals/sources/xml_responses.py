@@ -81,32 +81,19 @@ XML_OPTIONS = {
 }
 
 
-def spread_for_parsing(responses: DataFrame) -> DataFrame:
-    """XML parsing is the CPU-heavy step. A response table read as fewer
-    partitions than the cluster has cores (one small file, say) is spread by
-    response_id first, which also clusters copies of a response for the
-    deduplication that follows. A table already read as many partitions is
-    left alone: no shuffle of bodies at scale."""
-    try:
-        cores = responses.sparkSession.sparkContext.defaultParallelism
-        partitions = responses.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the
-        # table as read.
-        return responses
-    if partitions < cores:
-        return responses.repartition(cores, "response_id")
-    return responses
-
-
 def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
     """Adds `doc` (the parsed envelope), `result_code`, `status`, `items`,
     `item_count` and `total_count` to each response row.
 
     status: no_reply (no HTTP status), http_error (not 200), malformed (no
-    body, or not well-formed), rejected (any other result code), accepted."""
+    body, or not well-formed), rejected (any other result code), accepted.
+
+    Parsing takes far more time than moving the bodies, and a file may hold very
+    many of them in one block, so rows are spread by response_id first. Copies
+    of a response meet there too, and the deduplication that follows the parse
+    needs no further shuffle."""
     doc = F.from_xml(F.col(body), RESPONSE_SCHEMA, XML_OPTIONS)
-    parsed = spread_for_parsing(responses).withColumn("doc", doc)
+    parsed = responses.repartition("response_id").withColumn("doc", doc)
     well_formed = F.col(body).isNotNull() & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     # The reader stops at the end of the root element, after which no text may follow.
     well_formed = well_formed & F.rtrim(F.translate(F.col(body), "\r\n\t", "   ")).endswith(">")
@@ -151,6 +138,11 @@ def item_fields(item: Column) -> list[Column]:
     return out
 
 
+def detail_fields(item: Column) -> list[Column]:
+    """The optional detail fields of an item, stripped; absent tags give ''."""
+    return [strip_ws(blank_if_null(item[tag])).alias(name) for name, tag in OPTIONAL_TAGS.items()]
+
+
 def explode_items(parsed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per item of each accepted response: the `keep` columns,
     item_pos (1-based, document order) and the eleven raw fields."""

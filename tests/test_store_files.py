@@ -42,3 +42,17 @@ def test_a_snapshot_is_never_copied(spark, sf0001):
         store.upsert(clean_raw(raw_frame(spark, rows=LATER)))
         assert store.read().count() == given.count() + 1
         assert _files(store) and all("deal_year=2026/deal_month=01" in f for f in _files(store))
+
+
+def test_rows_inserted_by_name_take_the_current_time(spark):
+    store = TradeStore(spark, fresh_folder(spark, "named"))
+    store.ensure()
+    store.upsert(clean_raw(raw_frame(spark)))
+    store.register("named_trades")
+    try:
+        spark.sql("INSERT INTO named_trades (lawd_cd, apt_name, price, deal_year, deal_month) VALUES ('11110', 'NEW', 5, 2026, '02')")
+        assert spark.table("named_trades").count() == store.read().count() == 9
+        new = store.read().where("apt_name = 'NEW'").first()
+        assert new.created_at is not None and new.deal_month == "02"
+    finally:
+        spark.sql("DROP TABLE named_trades")

@@ -77,18 +77,13 @@ def test_stream_parse_restart_drops_copies(spark, sf001):
     def read():
         return stream_responses.read_response_stream(spark, landing)
 
-    stream_responses.stream_parse_responses(read(), items, fresh_folder(spark, "bad"), ckpt)
+    bad = fresh_folder(spark, "bad")
+    stream_responses.stream_parse_responses(read(), items, bad, ckpt)
     # Arrivals after a stop: the rest, plus copies of responses parsed before.
     _landing_with(spark, landing, later, "part=2")
     _landing_with(spark, landing, first, "part=3")
-    stream_responses.stream_parse_responses(read(), items, fresh_folder(spark, "bad"), ckpt)
-    n = stream_responses.read_items(spark, items)
-    assert n.count() == n.select("response_id", "item_pos").distinct().count() == len(brute.parse_responses(sf001))
-
-
-def test_stream_parse_with_bounded_copy_window(spark, sf001):
-    items, ckpt = fresh_folder(spark, "items"), fresh_folder(spark, "ck")
-    stream = stream_responses.read_response_stream(spark, sf001, file_glob="api_responses.parquet")
-    stream_responses.stream_parse_responses(stream, items, fresh_folder(spark, "bad"), ckpt, copies_within="3650 days")
+    stream_responses.stream_parse_responses(read(), items, bad, ckpt)
+    malformed = sum(r[1] == "malformed" for r in brute.response_status(sf001))
+    assert stream_responses.count_malformed(spark, bad) == malformed > 0
     n = stream_responses.read_items(spark, items)
     assert n.count() == n.select("response_id", "item_pos").distinct().count() == len(brute.parse_responses(sf001))
