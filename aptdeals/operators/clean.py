@@ -72,9 +72,9 @@ def clean_raw(raw: DataFrame, keep: Sequence[str] = ("src_seq", "batch_id")) ->
         return blank_if_null(c) if c in cols else F.lit("")
 
     year = to_int_or_zero(text("deal_year"))
-    date = calendar_date(year, zfill2(strip_ws(text("deal_month"))), zfill2(strip_ws(text("deal_day"))))
-    # A real date names its month and day in one way only, however the batch
-    # wrote them, so a sale always lands in the same partition.
+    # Only two plain digits make a real date, so however a batch wrote its months
+    # and days, a sale always lands in the same partition.
+    month, day = zfill2(strip_ws(text("deal_month"))), zfill2(strip_ws(text("deal_day")))
     out = [
         *keep,
         *(["landed_at"] if "landed_at" in cols else []),
@@ -83,9 +83,9 @@ def clean_raw(raw: DataFrame, keep: Sequence[str] = ("src_seq", "batch_id")) ->
         to_int_or_zero(decomma(text("price"))).alias("price"),
         to_int_or_zero(text("build_year")).alias("build_year"),
         year.alias("deal_year"),
-        F.coalesce(F.date_format(date, "MM"), zfill2(text("deal_month"))).alias("deal_month"),
-        F.coalesce(F.date_format(date, "dd"), zfill2(text("deal_day"))).alias("deal_day"),
-        date.alias("deal_date"),
+        month.alias("deal_month"),
+        day.alias("deal_day"),
+        calendar_date(year, month, day).alias("deal_date"),
         to_double_or_zero(text("area")).alias("area"),
         strip_ws(text("dong")).alias("dong"),
         to_int_or_zero(text("floor")).alias("floor"),

@@ -89,11 +89,13 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
     body, or not well-formed), rejected (any other result code), accepted.
 
     Parsing takes far more time than moving the bodies, and a file may hold very
-    many of them in one block, so rows are spread by response_id first. Copies
-    of a response meet there too, and the deduplication that follows the parse
-    needs no further shuffle."""
+    many of them in one block, so rows are spread by response_id first, over
+    all shuffle partitions: bodies compress so well that Spark would otherwise
+    judge them small and merge them into few tasks. Copies of a response meet
+    there too, so the deduplication after the parse needs no further shuffle."""
+    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     doc = F.from_xml(F.col(body), RESPONSE_SCHEMA, XML_OPTIONS)
-    parsed = responses.repartition("response_id").withColumn("doc", doc)
+    parsed = responses.repartition(tasks, "response_id").withColumn("doc", doc)
     well_formed = F.col(body).isNotNull() & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     # The reader stops at the end of the root element, after which no text may follow.
     well_formed = well_formed & F.rtrim(F.translate(F.col(body), "\r\n\t", "   ")).endswith(">")
