@@ -95,13 +95,20 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
     there too, so the deduplication after the parse needs no further shuffle."""
     tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     doc = F.from_xml(F.col(body), RESPONSE_SCHEMA, XML_OPTIONS)
-    parsed = responses.repartition(tasks, "response_id").withColumn("doc", doc)
-    well_formed = F.col(body).isNotNull() & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    # Columns of their own, so each scan of a body runs once however often the rules below use it.
     # The reader stops at the end of the root element, after which no text may follow.
-    well_formed = well_formed & F.rtrim(F.translate(F.col(body), "\r\n\t", "   ")).endswith(">")
+    scanned = responses.repartition(tasks, "response_id").withColumns(
+        {
+            "doc": doc,
+            "_closed": F.rtrim(F.col(body), F.lit(" \r\n\t")).endswith(">"),
+            "_first_code": F.when(F.col(body).contains("<resultCode"), F.regexp_extract(F.col(body), FIRST_RESULT_CODE, 1)),
+        }
+    )
+    well_formed = F.col("_closed") & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     in_place = F.col("doc.header.resultCode")
-    elsewhere = F.regexp_extract(F.col(body), FIRST_RESULT_CODE, 1)
-    code = F.when(well_formed, F.when(F.col(body).contains("<resultCode"), F.coalesce(F.nullif(elsewhere, F.lit("")), in_place, F.lit(""))))
+    parsed = scanned.withColumn("_well_formed", F.coalesce(well_formed, F.lit(False)))
+    well_formed, elsewhere = F.col("_well_formed"), F.col("_first_code")
+    code = F.when(well_formed & elsewhere.isNotNull(), F.coalesce(F.nullif(elsewhere, F.lit("")), in_place, F.lit("")))
     status = (
         F.when(F.col("http_status").isNull(), F.lit("no_reply"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
@@ -120,7 +127,7 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
             "item_count": F.when(accepted, F.size(items)).otherwise(F.lit(0)),
             "total_count": F.when(accepted, F.trim(F.col("doc.body.totalCount")).try_cast("int")),
         }
-    )
+    ).drop("_closed", "_first_code", "_well_formed")
 
 
 def item_fields(item: Column) -> list[Column]:
