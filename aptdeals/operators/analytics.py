@@ -14,6 +14,7 @@ from aptdeals.functions.dates import month_index
 from aptdeals.operators import sqltext as q
 from aptdeals.operators.marts import DETAIL_SQL, ppp
 from aptdeals.operators.quantiles import exact_median
+from aptdeals.operators.shared import written
 from aptdeals.schemas import KEY
 
 # Trade kinds reported in reqGbn: a direct sale between the parties, or one
@@ -226,7 +227,7 @@ def summary_gap_fill(detail: DataFrame) -> DataFrame:
 def price_outliers(detail: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Trades whose price per pyeong lies more than `threshold` median
     absolute deviations from their district-month median."""
-    d = _with_ppp(detail)
+    d = written(_with_ppp(detail).select(*dict.fromkeys([*KEY, *MONTH]), "ppp"), "unit-prices")
     d = d.join(exact_median(d, MONTH, "ppp", "med"), MONTH)
     d = d.join(exact_median(d, MONTH, F.abs(F.col("ppp") - F.col("med")), "mad"), MONTH)
     dev = F.col("ppp") - F.col("med")

@@ -21,6 +21,7 @@ from aptdeals.functions import (
     zfill2,
 )
 from aptdeals.operators import sqltext as q
+from aptdeals.operators.shared import small_side, written
 from aptdeals.schemas import OPTIONAL_FIELDS, RAW_TRADES, REQUIRED_FIELDS
 
 # Fields the parser strips of outer white space.
@@ -45,13 +46,14 @@ def normalize_fields(raw: DataFrame) -> DataFrame:
 def conform_columns(raw: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Every row gets the 17 required columns. A column a batch does not carry
     (absent from the frame, or null in every row of that batch) becomes '';
-    nulls in a column the batch carries stay null. Presence is one small
-    aggregate per batch, joined back on the batch id."""
+    nulls in a column the batch carries stay null. Presence is one row of flags
+    per batch, computed right away and joined back on the batch id without
+    moving the rows, as one batch may hold a large part of them."""
     present_cols = [c for c in REQUIRED_FIELDS if c in raw.columns]
     presence = raw.groupBy(batch_col).agg(
         *[F.max(F.col(c).isNotNull()).alias(f"_has_{c}") for c in present_cols]
     )
-    joined = raw.join(presence, batch_col, "left")
+    joined = raw.join(small_side(written(presence, "batch-columns")), batch_col, "left")
     out = [F.col("src_seq")]
     for c in REQUIRED_FIELDS:
         if c in present_cols:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aptdeals.operators import sqltext as q
 from aptdeals.operators.clean import clean_raw
+from aptdeals.operators.shared import small_side, written
 from aptdeals.schemas import INSERT_ONLY, KEY, MUTABLE, PARTITION_COLUMNS, STORE_COLUMNS
 
 INSERT_FIELDS = [c for c in INSERT_ONLY if c != "created_at"]
@@ -171,16 +172,20 @@ def load_delta_report(raw: DataFrame, store: DataFrame) -> DataFrame:
     table: rejected rows, keys inserted, keys updated (a mutable value
     changed) and keys unchanged. Each key's history is one row per batch that
     carries it, ordered by a window per key, not a replay loop."""
-    dedup = raw.dropDuplicates(["src_seq"])
-    cleaned = clean_raw(dedup)
-    order = cleaned.groupBy("batch_id").agg(F.min("src_seq").alias("batch_order"))
-    rejected = cleaned.where(F.col("deal_date").isNull()).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
-    per_batch = (
-        valid_rows(cleaned)
-        .groupBy("batch_id", *KEY)
-        .agg(F.max_by(F.struct(*MUTABLE), "src_seq").alias("vals"))
-        .join(order, "batch_id")
+    cleaned = clean_raw(raw.dropDuplicates(["src_seq"]))
+    # One pass over the raw rows gives all that follows; rejects are the keys without a date.
+    per_key = written(
+        cleaned.groupBy("batch_id", *KEY).agg(
+            F.max_by(F.struct(*MUTABLE), "src_seq").alias("vals"),
+            F.min("src_seq").alias("first_seq"),
+            F.count(F.lit(1)).alias("rows"),
+        ),
+        "batch-keys",
     )
+    dateless = F.when(F.col("deal_date").isNull(), F.col("rows"))
+    batches = per_key.groupBy("batch_id").agg(F.min("first_seq").alias("batch_order"), F.sum(dateless).alias("rejected"))
+    batches = small_side(written(batches, "batches"))
+    per_batch = valid_rows(per_key).drop("first_seq", "rows").join(batches.drop("rejected"), "batch_id")
     seeded = store.select(
         F.lit(None).cast("long").alias("batch_id"), *KEY, F.struct(*MUTABLE).alias("vals"),
         F.lit(None).cast("long").alias("batch_order"),
@@ -198,9 +203,7 @@ def load_delta_report(raw: DataFrame, store: DataFrame) -> DataFrame:
         F.sum((kind == "unchanged").cast("long")).alias("unchanged"),
     )
     return (
-        order.select("batch_id")
-        .join(rejected, "batch_id", "left")
-        .join(counts, "batch_id", "left")
+        batches.join(counts, "batch_id", "left")
         .select(
             "batch_id",
             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["rejected", "inserted", "updated", "unchanged"]],

@@ -19,6 +19,7 @@ from aptdeals.functions.dates import month_index
 from aptdeals.operators.components import connected_components
 from aptdeals.operators.marts import ppp
 from aptdeals.operators.quantiles import exact_median
+from aptdeals.operators.shared import written
 from aptdeals.schemas import KEY
 
 
@@ -152,52 +153,63 @@ def repeat_sales_index(detail: DataFrame) -> DataFrame:
 
 # --- hedonic price model ---------------------------------------------------------------
 
+#: What a price depends on besides the complex.
+TRAITS = ["log_area", "floor_d", "age_d", "midx_d"]
+
+
 def _features(detail: DataFrame) -> DataFrame:
     built = F.when(F.col("build_year") > 0, F.col("build_year")).otherwise(F.col("deal_year"))
-    return detail.withColumns(
-        {
-            "complex": F.concat_ws("|", "lawd_cd", "apt_name"),
-            "log_area": F.log("area"),
-            "floor_d": F.col("floor").cast("double"),
-            "age_d": (F.col("deal_year") - built).cast("double"),
-            "midx_d": month_index("deal_year", "deal_month").cast("double"),
-            "label": F.log("price"),
-        }
+    return detail.select(
+        *KEY,
+        "sgg_nm",
+        F.log("area").alias("log_area"),
+        F.col("floor").cast("double").alias("floor_d"),
+        (F.col("deal_year") - built).cast("double").alias("age_d"),
+        month_index("deal_year", "deal_month").cast("double").alias("midx_d"),
+        F.log("price").alias("label"),
     )
 
 
-def hedonic_pipeline(reg_param: float = 0.001):
-    """Log price on complex and district effects (one-hot), log area, floor,
-    building age (missing build year as new) and a linear month trend."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+def trait_slopes(trades: DataFrame, complexes: DataFrame, reg_param: float = 0.001) -> list[float]:
+    """The weight of each trait, from how trades differ from the mean of their
+    complex: the weights that a regression with one effect per complex finds,
+    without a column for each complex."""
+    from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="complex", outputCol="complex_i", handleInvalid="keep"),
-            OneHotEncoder(inputCol="complex_i", outputCol="complex_v", handleInvalid="keep"),
-            StringIndexer(inputCol="sgg_nm", outputCol="sgg_i", handleInvalid="keep"),
-            OneHotEncoder(inputCol="sgg_i", outputCol="sgg_v", handleInvalid="keep"),
-            VectorAssembler(
-                inputCols=["complex_v", "sgg_v", "log_area", "floor_d", "age_d", "midx_d"], outputCol="features"
-            ),
-            LinearRegression(regParam=reg_param, elasticNetParam=0.0, maxIter=100),
-        ]
+    differences = trades.join(complexes, ["lawd_cd", "apt_name"]).select(
+        *[(F.col(c) - F.col(f"mean_{c}")).alias(c) for c in [*TRAITS, "label"]]
     )
+    rows = VectorAssembler(inputCols=TRAITS, outputCol="features").transform(differences)
+    return LinearRegression(regParam=reg_param, fitIntercept=False, solver="normal").fit(rows).coefficients.tolist()
 
 
 def hedonic_price_model(detail: DataFrame, split_date: str = "2025-01-01") -> DataFrame:
-    """Fits the hedonic model on trades before `split_date` and predicts the
-    price of every trade from that date on."""
+    """Fits log prices before `split_date` on log area, floor, building age
+    (missing build year as new), a linear month trend and an effect of each
+    complex, and predicts the price of every trade from that date on. A complex
+    without earlier trades has the mean effect of its district, or of all."""
     f = _features(detail)
     earlier = f.where(F.col("deal_date") < F.lit(split_date).cast("date"))
     later = f.where(F.col("deal_date") >= F.lit(split_date).cast("date"))
     if earlier.isEmpty():
         # Nothing to learn from: the later trades, with no prediction.
         return later.select(*KEY, F.lit(None).cast("double").alias("predicted_price"))
-    model = hedonic_pipeline().fit(earlier)
-    return model.transform(later).select(*KEY, F.exp("prediction").alias("predicted_price"))
+    means = [F.avg(c).alias(f"mean_{c}") for c in [*TRAITS, "label"]]
+    complexes = earlier.groupBy("lawd_cd", "apt_name").agg(F.first("sgg_nm").alias("district"), F.count(F.lit(1)).alias("n"), *means)
+    complexes = written(complexes, "complex-means")
+    slopes = trait_slopes(earlier, complexes)
+
+    def explained(prefix: str = ""):
+        return sum((F.col(prefix + c) * w for c, w in zip(TRAITS, slopes)), F.lit(0.0))
+
+    effects = complexes.select("lawd_cd", "apt_name", "district", "n", (F.col("mean_label") - explained("mean_")).alias("effect"))
+    mean_effect = F.sum(F.col("effect") * F.col("n")) / F.sum("n")
+    districts = effects.groupBy(F.col("district").alias("sgg_nm")).agg(mean_effect.alias("district_effect"))
+    overall = effects.agg(mean_effect).first()[0]
+    known = later.join(effects.drop("district", "n"), ["lawd_cd", "apt_name"], "left").join(districts, "sgg_nm", "left")
+    effect = F.coalesce("effect", "district_effect", F.lit(overall))
+    return known.select(*KEY, F.exp(effect + explained()).alias("predicted_price"))
 
 
 # --- unusual prices for review -----------------------------------------------------------
@@ -213,13 +225,13 @@ def price_anomaly_model(
     differences). A month with fewer than `min_trades` trades has no median of
     its own to speak of, so its trades are held against the complex's median
     over all months. Trades with a robust z-score beyond `threshold` are listed."""
-    d = detail.withColumn("log_ppp", F.log(ppp()))
     cm = ["lawd_cd", "apt_name", "deal_year", "deal_month"]
+    d = written(detail.select(*dict.fromkeys([*KEY, *cm]), F.log(ppp()).alias("log_ppp")), "unit-prices")
     month_trades = d.groupBy(*cm).agg(F.count(F.lit(1)).alias("month_trades"))
     overall = exact_median(d, cm[:2], "log_ppp", "usual_log")
     d = d.join(exact_median(d, cm, "log_ppp", "month_log"), cm).join(month_trades, cm).join(overall, cm[:2])
     d = d.withColumn("normal_log", F.when(F.col("month_trades") >= min_trades, F.col("month_log")).otherwise(F.col("usual_log")))
-    d = d.withColumn("resid", F.col("log_ppp") - F.col("normal_log"))
+    d = written(d.withColumn("resid", F.col("log_ppp") - F.col("normal_log")), "price-residuals")
     mad = exact_median(d, ["lawd_cd", "apt_name"], F.abs(F.col("resid")), "mad")
     d = d.join(mad, ["lawd_cd", "apt_name"]).withColumn(
         "scale", F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(min_scale))

@@ -10,8 +10,9 @@ ranks are found exactly by counting. A group whose bracket misses a middle
 rank (the sketch's rank guarantee makes that rare) is computed with
 `F.median` instead.
 
-The per-group results are small and are checkpointed as they are computed,
-so calling `exact_median` runs its passes right away.
+The per-group results are small and are written as they are computed, so
+calling `exact_median` runs its passes right away. It reads `df` twice: a caller
+whose `df` takes work to compute writes it first.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aptdeals.operators.shared import written
+
 SKETCH_ACCURACY = 10000
 BRACKET = 4.0 / SKETCH_ACCURACY
 
@@ -30,11 +33,10 @@ def exact_median(df: DataFrame, keys: list[str], value, name: str = "median") ->
     v = F.col(value) if isinstance(value, str) else value
     d = df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     lo_q, hi_q = max(0.0, 0.5 - BRACKET), min(1.0, 0.5 + BRACKET)
-    # One row per group; checkpointed (to spark.checkpoint.dir) so the sketch
-    # pass is not repeated by the passes that use it.
-    bounds = d.groupBy(*keys).agg(
-        F.percentile_approx("_v", [lo_q, hi_q], SKETCH_ACCURACY).alias("_b")
-    ).checkpoint()
+    # One row per group; written so the sketch pass is not repeated by the
+    # passes that use it.
+    sketched = d.groupBy(*keys).agg(F.percentile_approx("_v", [lo_q, hi_q], SKETCH_ACCURACY).alias("_b"))
+    bounds = written(sketched, "median-brackets")
     j = d.join(bounds, keys)
     side = (
         F.when(F.col("_v") < F.col("_b")[0], F.lit(-1))
@@ -60,9 +62,10 @@ def exact_median(df: DataFrame, keys: list[str], value, name: str = "median") ->
     inside = F.col("_side") == 0
     hit1 = inside & (F.col("_start") <= k1) & (k1 < F.col("_stop"))
     hit2 = inside & (F.col("_start") <= k2) & (k2 < F.col("_stop"))
-    picked = spans.groupBy(*keys).agg(
+    middle = spans.groupBy(*keys).agg(
         F.max(F.when(hit1, F.col("_iv"))).alias("_v1"), F.max(F.when(hit2, F.col("_iv"))).alias("_v2")
-    ).checkpoint()
+    )
+    picked = written(middle, "medians")
     ok = F.col("_v1").isNotNull() & F.col("_v2").isNotNull()
     found = picked.where(ok).select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).alias(name))
     missed = picked.where(~ok).select(*keys)

@@ -122,3 +122,15 @@ def test_price_anomaly_flags_the_odd_trade(spark):
     flagged = models.price_anomaly_model(detail).collect()
     assert [(r.floor, r.price) for r in flagged] == [(20, 500000)]
     assert flagged[0].score > 3.5
+
+
+def test_hedonic_model_prices_a_complex_without_earlier_trades_by_its_district(spark):
+    # Made-up trades: complexes X and Y of one district sell at 1,000 and 4,000 per square metre; Z is new.
+    rows = [(name, area, f"2024-0{m}-01", int(area * unit)) for name, unit in (("X", 1000), ("Y", 4000)) for area, m in ((50.0, 1), (80.0, 2), (60.0, 3), (90.0, 4))]
+    rows += [("X", 70.0, "2025-01-01", 1), ("Z", 70.0, "2025-01-01", 1)]
+    detail = spark.createDataFrame(rows, "apt_name string, area double, d string, price int").select(
+        "apt_name", "area", "price", F.lit("11110").alias("lawd_cd"), F.lit("Jongno").alias("sgg_nm"), F.lit(5).alias("floor"),
+        F.to_date("d").alias("deal_date"), F.year(F.to_date("d")).alias("deal_year"), F.substring("d", 6, 2).alias("deal_month"), F.lit(0).alias("build_year"),
+    )
+    found = {r.apt_name: r.predicted_price for r in models.hedonic_price_model(detail).collect()}
+    assert abs(found["X"] / 70_000 - 1) < 0.05 and abs(found["Z"] / 140_000 - 1) < 0.05
