@@ -154,6 +154,34 @@ def test_toxicity_on_held_out_rows(spark):
     assert len(scored) == 602 and all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_every_letter_sequence_keeps_its_own_evidence():
+    rng = random.Random(21)
+    known = {"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)): n for n in range(300_000)}
+    evidence = toxicity.EvidenceTable.of(list(known), np.array(list(known.values()), float))
+    asked = [*known, *("".join(rng.choices("абвгдежзиклмноп", k=6)) for _ in range(100_000))]
+    codes = np.array([[ord(c) for c in x] for x in asked])
+    found = evidence.look_up(toxicity.sequence_keys(list(codes.T)))
+    assert found[: len(known)].tolist() == list(known.values()) and np.isnan(found[len(known) :]).all()
+
+
+def test_toxicity_is_the_same_with_joined_evidence(spark, monkeypatch):
+    rng = random.Random(13)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    docs = table(spark, [*((i, words(rng, 12) + " grumblo" * (i % 4 == 0)) for i in range(200)), (900, None), (None, "x"), (901, "12")])
+
+    def scores():
+        rows = toxicity.toxicity(docs, labels).collect()
+        kept = toxicity.without_toxic(docs, labels)
+        assert kept.columns == docs.columns
+        return {r.doc_id: r.score for r in rows}, {r.doc_id for r in kept.collect()}
+
+    held, kept = scores()
+    monkeypatch.setattr(toxicity, "TABLE_ROWS", 0)
+    joined, also_kept = scores()
+    assert joined == pytest.approx(held, abs=1e-4) and len(held) == 203
+    assert also_kept == kept and len(kept) < 160
+
+
 def test_benchmark_leaks_with_replaced_words(spark):
     rng = random.Random(12)
     items = [(i, words(rng, rng.randint(14, 50))) for i in range(30)] + [(90, None), (91, "one two three four five")]
