@@ -1,4 +1,4 @@
-"""Removing passages that earlier documents already have, line by line.
+"""Removing passages that stood before, in an earlier document or the same one, line by line.
 
 Documents are sequences of lines, and their suffixes are ranked by distributed
 prefix doubling: ranks by the first line give ranks by the first two, those by
@@ -50,7 +50,8 @@ def stretches(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """text_id, line_no of every line in a run of `min_words` words or more
-    that a document with a smaller doc_id has too."""
+    that stands before, in a document with a smaller doc_id or further up in
+    the same one without overlap."""
     lines = document_lines(docs).distinct()
     order = Window.partitionBy("text_id").orderBy("line_no")
     lines = lines.withColumns({"at": F.row_number().over(order).cast("long"), "after": F.sum("words").over(order)})
@@ -68,8 +69,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         last = places.select("text_id", F.col("at").alias("last_at"), F.col("rank").alias("last_rank"))
         named = now.join(places, ["text_id", "at"]).withColumn("last_at", F.col("at") + F.col("n_lines") - length).join(last, ["text_id", "last_at"])
         name = ["n_lines", "rank", "last_rank"]
-        first = named.groupBy(*name).agg(F.min(F.struct("doc_id", "text_id")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        copies = named.join(first, name).where(F.col("text_id") != F.col("first.text_id"))
+        first = named.groupBy(*name).agg(F.min(F.struct("doc_id", "text_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        apart = (F.col("text_id") != F.col("first.text_id")) | (F.col("at") >= F.col("first.at") + F.col("n_lines"))
+        copies = named.join(first, name).where(apart)
         later.append(written(copies.select("text_id", "at", "n_lines"), "later-copies"))
         following = F.max("rank").over(Window.partitionBy("text_id").orderBy("at").rangeBetween(length, length))
         length *= 2
@@ -88,11 +90,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, text without the lines
-    that repeat an earlier document, removed_lines.
+    that repeat an earlier passage, removed_lines.
 
     Runs of lines count from `min_words` words, compared without outer spaces;
-    shorter repeats stay, and so do repeats inside one document. The document
-    with the smallest doc_id keeps a run, a null id before all others. Blank
+    shorter repeats stay. The first place of a run stays, in the document with
+    the smallest doc_id, a null id before all others; later places go, also in
+    the same document, unless they overlap the first. Blank
     lines neither end nor count in a run. Rows with the same id and text are
     one document and are treated alike. Null texts are empty."""
     gone = repeated_lines(docs, min_words).groupBy("text_id").agg(F.collect_set("line_no").alias("gone"))

@@ -86,14 +86,13 @@ def test_repeated_lines_match_brute_force(spark):
     runs, expected = {}, {}
     for i, text in docs:
         lines = [(n, x) for n, x in enumerate(text.split("\n")) if x]
-        gone, own = set(), set()
+        gone = set()
         for a, b in itertools.combinations(range(len(lines) + 1), 2):
             run = tuple(x for _, x in lines[a:b])
             if sum(len(x.split()) for x in run) >= 6:
-                own.add(run)
-                if run in runs:
+                first_text, first_line = runs.setdefault(run, (i, a))
+                if first_text != i or a >= first_line + b - a:
                     gone |= {n for n, _ in lines[a:b]}
-        runs.update(dict.fromkeys(own))
         expected[i] = "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone)
     assert got == expected
     assert line_dedup.without_repeated_lines(table(spark, ODD)).count() == len(ODD)
