@@ -2,7 +2,8 @@
 
 Every stretch of words is hashed under a few spaced masks that ignore some
 positions. With the four masks here, 14 words with any three of them replaced
-still have an unchanged place under some mask. Equal hashes of a document and a
+still have an unchanged place under some mask; shorter items get masks of their
+own that do the same for every replacement they allow. Equal hashes of a document and a
 benchmark item line the two up; the words around the hit are then compared one
 by one, and the best stretch counts when enough of its words agree.
 """
@@ -10,6 +11,7 @@ by one, and the best stretch counts when enough of its words agree.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,6 +29,8 @@ MASKS = ((0, 2, 4, 5, 6), (0, 5, 6, 8, 9), (0, 1, 2, 3, 5), (0, 2, 4, 6, 9))
 #: Words of an item that must agree, or this share of a shorter item.
 MIN_WORDS = 12
 MIN_SHARE = 0.75
+#: Words from which the masks above find an item with any three replaced.
+FULL_WORDS = 14
 #: Benchmark items held in memory at once; more are searched in further passes.
 BLOCK_ITEMS = 20_000
 LEAK_TYPE = "array<struct<item_id:long,start_word:int,n_words:int,matched_words:int>>"
@@ -42,16 +46,34 @@ class Block:
     seeds: list[tuple[tuple[int, ...], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
+@functools.cache
+def short_masks(n_words: int) -> tuple[tuple[int, ...], ...]:
+    """Masks one of which fits somewhere between the replaced words of an item
+    of `n_words`, whichever words are replaced, as many as its share allows."""
+    replaced = int(n_words * (1 - MIN_SHARE))
+    if not replaced:
+        return (tuple(range(n_words)),)
+    size = min(5, max(3, n_words - 2 * replaced))
+    missing = {frozenset(c) for c in itertools.combinations(range(n_words), replaced)}
+    places = {}
+    for rest in itertools.combinations(range(1, n_words), size - 1):
+        shifts = [{s, *(p + s for p in rest)} for s in range(n_words - rest[-1])]
+        places[(0, *rest)] = {m for m in missing if any(m.isdisjoint(s) for s in shifts)}
+    chosen = []
+    while missing:
+        best = max(places, key=lambda mask: len(places[mask] & missing))
+        missing -= places[best]
+        chosen.append(best)
+    return tuple(chosen)
+
+
 def build_block(items: list[tuple[int, str]]) -> Block:
-    """Items shorter than the masks get a mask of their own length; items
-    without words are never found."""
+    """Short items get masks of their own; items without words are never found."""
     words = [word_hashes([text])[0] for _, text in items]
-    span = 1 + max(m[-1] for m in MASKS)
-    short = {len(w) for w in words if 0 < len(w) < span}
+    short = sorted({len(w) for w in words if 0 < len(w) < FULL_WORDS})
     seeds = []
-    for mask in (*MASKS, *(tuple(range(n)) for n in sorted(short))):
-        own = mask not in MASKS
-        use = [i for i, w in enumerate(words) if (len(w) == len(mask) if own else len(w) >= span)]
+    for mask, length in (*((m, None) for m in MASKS), *((m, n) for n in short for m in short_masks(n))):
+        use = [i for i, w in enumerate(words) if (len(w) == length if length else len(w) >= FULL_WORDS)]
         if not use:
             continue
         hashes = [window_hashes(words[i], mask) for i in use]
