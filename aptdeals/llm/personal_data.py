@@ -3,7 +3,7 @@
 Email and IP addresses, card numbers and international phone numbers follow
 fixed patterns. Numbers that need their context or a look at the whole span
 (bank accounts, national ids and phone numbers without a country code) are found
-by the random field: it scores every segment of up to seven neighbouring tokens
+by the random field: it scores every segment of up to nine neighbouring tokens
 as a whole, and dynamic programming over a stretch of tokens chooses boundaries
 and types together. It is trained on made-up sentences.
 """
@@ -14,6 +14,7 @@ import functools
 import hashlib
 import random
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ from aptdeals.llm.tables import doc_text
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 LEARNED_KINDS = ("local_phone", "bank_account", "national_id")
 KINDS = (*PATTERN_KINDS, *LEARNED_KINDS)
-MAX_TOKENS = 7
+MAX_TOKENS = 9
 SPAN_SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -37,6 +38,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _TOKEN_END = re.compile(r"\s")
+#: How a bank account in groups starts, and groups of letters inside it and at its end.
+_ACCOUNT_START = re.compile(r"[A-Z]{2}[0-9]{2}\Z")
+_LETTER_GROUPS = re.compile(r"(?:\s[A-Z]{1,4}){1,7}\s")
+_LAST_LETTERS = re.compile(r"\s[A-Z]{1,4}(?![^\s.,;:!?)\"'#])")
+_LETTER_GROUP = re.compile(r"[A-Z]+")
 
 Span = tuple[int, int, str]
 
@@ -72,7 +78,17 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def number_stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that hold digits, as (start, end) of each token."""
+    """Runs of neighbouring tokens that hold digits, as (start, end) of each
+    token. After the start of a bank account, short groups of capital letters
+    belong to the run as well."""
+
+    def in_account() -> bool:
+        return any(_ACCOUNT_START.search(text, max(a, b - 4), b) for a, b in run[1 - MAX_TOKENS :])
+
+    def with_last_letters() -> list[tuple[int, int]]:
+        letters = _LAST_LETTERS.match(text, run[-1][1]) if in_account() else None
+        return [*run, (letters.start() + 1, letters.end())] if letters else run
+
     run: list[tuple[int, int]] = []
     at, first = 0, _DIGIT.search(text)
     while first:
@@ -82,12 +98,15 @@ def number_stretches(text: str) -> Iterator[list[tuple[int, int]]]:
         stop = _TOKEN_END.search(text, first.end())
         end = stop.start() if stop else len(text)
         if run and start - run[-1][1] != 1:
-            yield run
-            run = []
+            if _LETTER_GROUPS.fullmatch(text, run[-1][1], start) and in_account():
+                run += [m.span() for m in _LETTER_GROUP.finditer(text, run[-1][1], start)]
+            else:
+                yield with_last_letters()
+                run = []
         run.append((start, end))
         at, first = end, _DIGIT.search(text, end)
     if run:
-        yield run
+        yield with_last_letters()
 
 
 def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
@@ -117,7 +136,7 @@ def span_features(span: str, before: str) -> list[str]:
 
 class SpanField:
     """A semi-Markov conditional random field over the tokens of a stretch. A
-    segment is one token outside any entity, or up to seven of one kind."""
+    segment is one token outside any entity, or up to nine of one kind."""
 
     def __init__(self):
         self.weights: Counter = Counter()
@@ -175,14 +194,23 @@ class SpanField:
                             self.weights[name] += step
 
 
+#: Countries and the shapes of their accounts after the check digits.
+_ACCOUNT_SHAPES = (
+    ("DE", "9" * 18), ("ES", "9" * 20), ("BE", "9" * 12), ("HU", "9" * 24), ("FR", "9" * 10 + "A" + "9" * 12), ("GB", "AAAA" + "9" * 14),
+    ("NL", "AAAA" + "9" * 10), ("IE", "AAAA" + "9" * 14), ("MT", "AAAA" + "9" * 23), ("MU", "AAAA" + "9" * 19 + "AAA"), ("LC", "AAAA" + "9" * 24),
+    ("RU", "9" * 29),
+)
+
+
 def _made_up(rng: random.Random) -> tuple[str, Span | None]:
     """A made-up sentence for training, and the entity in it, if any."""
 
     def number(shape: str) -> str:
-        return "".join(str(rng.randrange(10)) if c == "9" else c for c in shape)
+        return "".join(str(rng.randrange(10)) if c == "9" else rng.choice(string.ascii_uppercase) if c == "A" else c for c in shape)
 
     def account() -> str:
-        body = rng.choice(("DE", "FR", "ES", "GB")), number("9" * rng.choice((16, 18, 20)))
+        country, shape = rng.choice(_ACCOUNT_SHAPES)
+        body = country, number(shape)
         value = int("".join(str(int(c, 36)) for c in body[1] + body[0] + "00"))
         plain = f"{body[0]}{98 - value % 97:02d}{body[1]}"
         return plain if rng.random() < 0.5 else " ".join(plain[i : i + 4] for i in range(0, len(plain), 4))
