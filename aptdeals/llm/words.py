@@ -1,11 +1,14 @@
 """Hashes of the words of many texts at once, with numpy.
 
-A word is a run of ASCII letters, digits and underscores or of characters
-beyond ASCII, lower-cased. Hashes are the same in every process.
+A word is a run of letters, digits, their marks and underscores, lower-cased.
+In scripts without spaces between words each letter is a word, and so is each
+emoji or other pictorial sign. Hashes are the same in every process.
 """
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,7 +16,12 @@ import pandas as pd
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
-_WORD_BYTES = np.array([chr(b).isalnum() or b == ord("_") or b >= 128 for b in range(256)])
+_GAP, _INSIDE, _MARK, _ALONE, _IGNORED = range(5)
+#: Starts of the Unicode names of letters in scripts without spaces between words.
+_UNSPACED = (
+    "CJK ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI SYLLABLE", "THAI ", "LAO ", "KHMER ", "MYANMAR ",
+    "TIBETAN ", "TAI ", "NEW TAI LUE ", "JAVANESE ", "BALINESE ",
+)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -35,7 +43,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash of each run of bytes; runs are in order and do not overlap."""
+    """A hash of each run of character codes; runs are in order and do not overlap."""
     up, down = _power_tables(len(data))
     values = (data + np.uint64(1)) * up[: len(data)]
     bounds = np.stack((starts, starts + lengths), 1).ravel()
@@ -44,16 +52,58 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return mixed(np.add.reduceat(values, bounds)[::2] * down[starts])
 
 
+def _kind(char: str) -> int:
+    """How a character takes part in words."""
+    category = unicodedata.category(char)
+    if char < "\x80":
+        return _INSIDE if char.isalnum() or char == "_" else _GAP
+    if category == "So" or category in ("Lo", "Lm") and unicodedata.name(char, "").startswith(_UNSPACED):
+        return _ALONE
+    if category == "Cf":
+        return _GAP if char == "\u200b" else _IGNORED
+    if category[0] == "M":
+        return _MARK
+    return _GAP if category[0] in "PZS" or category == "Cc" else _INSIDE
+
+
+@functools.cache
+def _kinds() -> np.ndarray:
+    return np.array([_kind(chr(c)) for c in range(0x110000)], np.uint8)
+
+
+def _word_edges(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and stop; the last character is a gap."""
+    inside = kinds != _GAP
+    if kinds.max() < _ALONE:
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        return edges[::2], edges[1::2]
+    # Marks belong to the letter before them.
+    letter = np.maximum.accumulate(np.where(kinds == _MARK, 0, np.arange(len(kinds))))
+    after_alone = np.concatenate(([False], kinds[letter[:-1]] == _ALONE))
+    after_gap = np.concatenate(([True], ~inside[:-1]))
+    starts = inside & (after_gap | (kinds == _ALONE) | after_alone & (kinds != _MARK))
+    stops = np.concatenate((~inside[1:] | starts[1:], [True])) & inside
+    return np.flatnonzero(starts), np.flatnonzero(stops) + 1
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and for each text where its words end."""
-    parts = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
-    if not len(data):
+    parts = [t.lower() + "\n" for t in texts]
+    joined = "".join(parts)
+    if not joined:
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    inside = _WORD_BYTES[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, stops = edges[::2], edges[1::2]
-    ends = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in parts]))
+    text_ends = np.cumsum([len(p) for p in parts])
+    if joined.isascii():
+        data = np.frombuffer(joined.encode(), np.uint8)
+    else:
+        data = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _kinds()[data]
+    ignored = kinds == _IGNORED
+    if ignored.any():
+        text_ends = text_ends - np.cumsum(ignored)[text_ends - 1]
+        data, kinds = data[~ignored], kinds[~ignored]
+    starts, stops = _word_edges(kinds)
+    ends = np.searchsorted(starts, text_ends)
     return (run_hashes(data, starts, stops - starts) if len(starts) else np.zeros(0, np.uint64)), ends
 
 
