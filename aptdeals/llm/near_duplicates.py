@@ -1,8 +1,8 @@
 """Documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Candidates come from an LSH forest: each tree sorts documents by a sequence of
-min-hashes, and documents under one prefix are compared. Prefixes start long and
-are shortened until pairs at the threshold are found with the target recall.
+Candidates come from bands of min-hashes: each tree groups documents by a prefix
+of its min-hashes, and documents under one prefix are compared. All prefixes have
+one length, the longest that finds pairs at the threshold with the target recall.
 Every candidate pair is then verified on the full shingle sets.
 
 Texts with the same shingle set are compared once. A pair is verified only in
