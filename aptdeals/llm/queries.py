@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aptdeals.llm import decontamination, exact_dedup, html_text, licences, line_dedup, near_duplicates, packing, warc
+from aptdeals.llm import (
+    alignment, decontamination, exact_dedup, fill_in_middle, html_text, licences, line_dedup, near_duplicates, packing,
+    substring_dedup, warc,
+)
 from aptdeals.llm import personal_data as personal
 from aptdeals.llm import toxicity as toxicity_model
 from aptdeals.llm.tables import table
@@ -62,5 +66,34 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archived(table(spark, data_dir, "pages"))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _sha256(column: str):
+    return F.sha2(F.col(column).cast("binary"), 256)
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests
+    of the result and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    restored = F.sha2(fill_in_middle.restored().cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256("output").alias("output_sha256"), restored.alias("restored_sha256")
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with a digest of the groups."""
+    aligned = alignment.aligned_tokens(
+        table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(_sha256("groups"))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand anywhere else."""
+    kept = substring_dedup.without_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
