@@ -8,42 +8,45 @@ end at the same byte, both tokenizations can be cut, and the tokens between two
 cuts form a group. The product of the token-group matrices links all tokens of
 a group.
 
-Neither tokenizer merges across the single space between two words, so each
-distinct word is tokenised and aligned once and its result is remembered while
-many texts are read. Texts are read twice: first to count how often each pair of
-ids ends together, then to describe each text with these counts.
+Neither tokenizer merges across the single space between two words, so of all
+texts that a task reads at a time, each distinct word is tokenised and aligned
+once. Each text is read only once: its linked pairs of ids are kept in a table,
+which gives the counts over all texts, and the counts then go back to each text.
 """
 
 from __future__ import annotations
 
+import collections
 import functools
 import itertools
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aptdeals.llm.tables import doc_text
+from aptdeals.llm.tables import doc_text, written
 from aptdeals.llm.words import in_chunks
 
 #: How byte-level BPE tokenizers split a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words remembered at a time, and their characters.
-KNOWN_WORDS, KNOWN_CHARS = 400_000, 20_000_000
-COUNT_SCHEMA = "a_id int, b_id int, links long"
-TEXT_SCHEMA = (
-    "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long,"
-    " n_overlaps long, n_group_links long, groups string"
+#: Characters of the texts whose words are aligned together.
+CHUNK_CHARS = 6_000_000
+TOKEN_SCHEMA = (
+    "doc_id long, n_a long, n_b long, n_groups long, n_overlaps long, n_group_links long, groups string,"
+    " pairs array<long>, uses array<int>"
 )
+TEXT_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, n_overlaps long, n_group_links long, groups string"
 _WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_GAP = re.compile(r"\s | \s|^ | $")
+#: White space beyond ASCII, and what a space must not be next to for a plain split.
+_WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_BESIDE_SPACE = [p for c in " \t\n\v\f\r\x1c\x1d\x1e\x1f" for p in {" " + c, c + " "}]
 
 
 class Incidence(NamedTuple):
@@ -90,8 +93,8 @@ class BytePairs:
         # Ids follow the order of the merges.
         self.encoding = tiktoken.Encoding("byte-pairs", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + w) for w in words]
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(" " + text), np.int64)
 
 
 class Pieces:
@@ -108,34 +111,32 @@ class Pieces:
         #: Whether no piece reaches from one word into the next.
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return self.model.encode(words, num_threads=1)
+    def encode(self, words: list[str]) -> np.ndarray:
+        """The ids of words with a space between them. The model takes much longer for one long text than for many short ones."""
+        texts = [" ".join(words[i : i + 50]) for i in range(0, len(words), 50)]
+        return np.fromiter(itertools.chain.from_iterable(self.model.encode(texts, num_threads=1)), np.int64)
 
-
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids in a row, and how many each word has."""
-    sizes = np.array([len(x) for x in ids])
-    return np.fromiter(itertools.chain.from_iterable(ids), np.int64, int(sizes.sum())), sizes
+    def decoded(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids.tolist()))
 
 
 class Aligned(NamedTuple):
-    """Tokens of a batch of words, aligned. Words are in order in all arrays."""
+    """The tokens of some words, aligned."""
 
     counts: np.ndarray  # n_a, n_b, n_groups, n_overlaps, n_group_links of each word
-    link_word: np.ndarray
-    link_pair: np.ndarray  # a_id << 32 | b_id of tokens that end together
     groups: list[str]
+    link_word: np.ndarray  # in order
+    link_pair: np.ndarray  # a_id << 32 | b_id of tokens that end together
 
 
-def align(a_ids: np.ndarray, a_sizes: np.ndarray, a_bytes: np.ndarray, b_ids: np.ndarray, b_sizes: np.ndarray, b_bytes: np.ndarray) -> Aligned:
-    """Aligns the tokens of words whose bytes are the same for both tokenizers:
-    for each side the ids, the tokens of each word and the bytes of each token."""
-    a_ends, b_ends = np.cumsum(a_bytes), np.cumsum(b_bytes)
-    length, n_words = int(a_ends[-1]), len(a_sizes)
+def align(a_ids: np.ndarray, a_sizes: np.ndarray, b_ids: np.ndarray, b_sizes: np.ndarray, word_ends: np.ndarray) -> Aligned:
+    """Aligns two tokenizations of the same bytes: for each side the ids and the
+    bytes of each token. Both cut the bytes at `word_ends`."""
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    length, n_words = int(word_ends[-1]), len(word_ends)
     every_byte = np.arange(length)
     token_a, token_b = Incidence(np.append(0, a_ends), every_byte), Incidence(np.append(0, b_ends), every_byte)
     row, column, _ = product(token_a, token_b.transposed(length))
-    a_word, b_word = np.repeat(np.arange(n_words), a_sizes), np.repeat(np.arange(n_words), b_sizes)
     together = a_ends[row] == b_ends[column]
     last_a, last_b = row[together], column[together]
 
@@ -145,43 +146,35 @@ def align(a_ids: np.ndarray, a_sizes: np.ndarray, a_bytes: np.ndarray, b_ids: np
     group_b = Incidence(np.arange(len(b_ids) + 1), b_group)
     in_group, _, _ = product(group_a, group_b.transposed(len(cuts)))
 
-    def per_word(words: np.ndarray) -> np.ndarray:
-        return np.bincount(words, minlength=n_words)
+    a_word, b_word = np.searchsorted(word_ends, a_ends), np.searchsorted(word_ends, b_ends)
+    counted = (a_word, b_word, a_word[last_a], a_word[row], a_word[in_group])
+    counts = np.stack([np.bincount(x, minlength=n_words) for x in counted], 1)
+    groups = _group_texts(a_ids, a_group, b_ids, b_group, counts[:, 0] + counts[:, 1])
+    return Aligned(counts, groups, a_word[last_a], a_ids[last_a] << 32 | b_ids[last_b])
+
 
-    counts = np.stack((a_sizes, b_sizes, per_word(a_word[last_a]), per_word(a_word[row]), per_word(a_word[in_group])), 1)
-    return Aligned(counts, a_word[last_a], a_ids[last_a] << 32 | b_ids[last_b], _written(a_ids, a_group, b_ids, b_group, a_sizes + b_sizes))
+@functools.lru_cache(maxsize=1)
+def _marked_ids(size: int) -> np.ndarray:
+    """Every id below `size` followed by each mark."""
+    return np.array([f"{i}{mark}" for i in range(size) for mark in ",|;"], object)
 
 
-def _written(a_ids: np.ndarray, a_group: np.ndarray, b_ids: np.ndarray, b_group: np.ndarray, sizes: np.ndarray) -> list[str]:
-    """The groups of each word as text: a1,a2|b1;a3|b2,b3."""
+def _group_texts(a_ids: np.ndarray, a_group: np.ndarray, b_ids: np.ndarray, b_group: np.ndarray, sizes: np.ndarray) -> list[str]:
+    """The groups of words with `sizes` tokens as text: a1,a2|b1;a3|b2,b3."""
     side = np.concatenate((a_group * 2, b_group * 2 + 1))
     order = np.argsort(side, kind="stable")
-    ids, side = np.concatenate((a_ids, b_ids))[order].tolist(), side[order]
-    step = np.diff(side, append=side[-1] + 1)
-    marks = np.where(step == 0, ",", np.where(side % 2 == 0, "|", ";")).tolist()
-    parts = [f"{i}{m}" for i, m in zip(ids, marks)]
+    ids, side = np.concatenate((a_ids, b_ids))[order], side[order]
+    mark = np.where(np.diff(side, append=side[-1] + 1) == 0, 0, 1 + side % 2)
+    parts = _marked_ids(1 << int(ids.max()).bit_length())[ids * 3 + mark].tolist()
     ends = np.cumsum(sizes).tolist()
     return ["".join(parts[a:b])[:-1] for a, b in zip([0, *ends], ends)]
 
 
-class WordTable:
-    """Distinct words with their alignment, for as many as may be remembered."""
-
-    def __init__(self, a: BytePairs, b: Pieces):
-        self.a, self.b = a, b
-        self.clear()
+class Aligner:
+    """Both tokenizers, and how they split texts into words."""
 
-    def clear(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.chars = 0
-        self.groups: list[str] = []
-        self.counts = np.zeros((0, 5), np.int64)
-        self.usable = np.zeros(0, bool)
-        self.link_word = self.link_pair = np.zeros(0, np.int64)
-
-    @property
-    def full(self) -> bool:
-        return len(self.numbers) > KNOWN_WORDS or self.chars > KNOWN_CHARS
+    def __init__(self, a_file: str, b_file: str):
+        self.a, self.b = BytePairs(a_file), Pieces(b_file)
 
     def split(self, text: str) -> list[str]:
         """The parts of a text that are tokenised by themselves."""
@@ -189,69 +182,86 @@ class WordTable:
             return []
         if not self.b.by_word:
             return [text]
-        return _WORD_GAP.split(text) if _OTHER_GAP.search(text) else text.split(" ")
-
-    def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all words in order, and how many each text has. New
-        words are aligned first; texts that cannot be aligned have none."""
-        words = [self.split(t) for t in texts]
-        self._learn(list({w: None for ws in words for w in ws if w not in self.numbers}))
-        sizes = np.array([len(w) for w in words])
-        found = np.fromiter(map(self.numbers.__getitem__, itertools.chain.from_iterable(words)), np.int64, int(sizes.sum()))
-        owner = np.repeat(np.arange(len(texts)), sizes)
-        broken = np.bincount(owner[~self.usable[found]], minlength=len(texts)) > 0
-        return found[~broken[owner]], np.where(broken, 0, sizes)
-
-    def _learn(self, words: list[str]) -> None:
-        if not words:
-            return
-        first = len(self.numbers)
-        self.numbers |= zip(words, range(first, first + len(words)))
-        self.chars += sum(map(len, words))
-        a, b = self.a.encode(words), self.b.encode(words)
-        # The byte-level side always gives the bytes back; pieces lose, for one, the sign that stands for a space.
-        usable = np.array([b"".join([self.b.bytes[i] for i in ids]) == b" " + w.encode() for w, ids in zip(words, b)])
-        counts, groups, link_word, link_pair = np.zeros((len(words), 5), np.int64), np.full(len(words), "", object), [], []
-        at = np.flatnonzero(usable)
-        if len(at):
-            a_ids, a_sizes = _flat([a[i] for i in at])
-            b_ids, b_sizes = _flat([b[i] for i in at])
-            done = align(a_ids, a_sizes, self.a.lengths[a_ids], b_ids, b_sizes, self.b.lengths[b_ids])
-            counts[at], groups[at] = done.counts, done.groups
-            link_word, link_pair = at[done.link_word] + first, done.link_pair
-        self.groups += groups.tolist()
-        self.counts = np.concatenate((self.counts, counts))
-        self.usable = np.concatenate((self.usable, usable))
-        self.link_word = np.concatenate((self.link_word, link_word)).astype(np.int64)
-        self.link_pair = np.concatenate((self.link_pair, link_pair)).astype(np.int64)
-
-
-@functools.lru_cache(maxsize=1)
-def _tokenizers(a_file: str, b_file: str) -> tuple[BytePairs, Pieces]:
-    return BytePairs(a_file), Pieces(b_file)
-
-
-def _count(a_file: str, b_file: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each pair of ids ends together in the texts of a task."""
-    table = WordTable(*_tokenizers(a_file, b_file))
-    uses = np.zeros(0, np.int64)
-
-    def counted() -> pd.DataFrame:
-        pairs, place = np.unique(table.link_pair, return_inverse=True)
-        links = np.bincount(place, uses[table.link_word], len(pairs)).astype(np.int64)
-        return pd.DataFrame({"a_id": (pairs >> 32).astype(np.int32), "b_id": (pairs & 0xFFFFFFFF).astype(np.int32), "links": links})
-
+        plain = text[0] != " " != text[-1] and not any(p in text for p in _BESIDE_SPACE)
+        return text.split(" ") if plain and (text.isascii() or not _WIDE_SPACE.search(text)) else _WORD_GAP.split(text)
+
+    def align(self, words: list[str]) -> Aligned | None:
+        """The words aligned as one text with a space between them, or None if pieces do not give it back."""
+        text = " ".join(words)
+        a_ids, b_ids, data = self.a.encode(text), self.b.encode(words), text.encode()
+        if self.b.decoded(b_ids) != b" " + data:
+            return None
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        if len(data) > len(text):
+            # From characters to bytes; each end counts the space before the text.
+            starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+            ends = np.append(starts, len(data))[ends - 1] + 1
+        return align(a_ids, self.a.lengths[a_ids], b_ids, self.b.lengths[b_ids], ends)
+
+    def align_all(self, words: list[str], alone: set[int]) -> tuple[Aligned, np.ndarray]:
+        """All words aligned, and which of them could be. Those in `alone` are not read beside others."""
+        parts = [[i for i in range(len(words)) if i not in alone], *([i] for i in alone)]
+        counts, usable = np.zeros((len(words), 5), np.int64), np.zeros(len(words), bool)
+        groups, link_word, link_pair = np.full(len(words), "", object), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        while parts:
+            part = np.array(parts.pop(), np.int64)
+            done = self.align([words[i] for i in part]) if len(part) else None
+            if done:
+                counts[part], groups[part], usable[part] = done.counts, done.groups, True
+                link_word.append(part[done.link_word])
+                link_pair.append(done.link_pair)
+            elif len(part) > 1:
+                parts += [part[: len(part) // 2], part[len(part) // 2 :]]
+        word, pair = np.concatenate(link_word), np.concatenate(link_pair)
+        order = np.argsort(word, kind="stable")
+        return Aligned(counts, groups.tolist(), word[order], pair[order]), usable
+
+
+_aligner = functools.lru_cache(maxsize=1)(Aligner)
+
+
+def _lists(values: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    return [values[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+
+def _tokenise(a_file: str, b_file: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    aligner = _aligner(a_file, b_file)
     for batch in batches:
-        for _, texts in in_chunks(batch["text"]):
-            found, _ = table.look_up(texts)
-            now = np.bincount(found, minlength=len(table.groups))
-            now[: len(uses)] += uses
-            uses = now
-            if table.full:
-                yield counted()
-                table.clear()
-                uses = np.zeros(0, np.int64)
-    yield counted()
+        for first, texts in in_chunks(batch["text"], CHUNK_CHARS):
+            split = [aligner.split(t) for t in texts]
+            sizes = np.array([len(w) for w in split])
+            # A word that is new gets the next number.
+            numbers: dict[str, int] = collections.defaultdict(itertools.count().__next__)
+            found = np.fromiter(map(numbers.__getitem__, itertools.chain.from_iterable(split)), np.int64, int(sizes.sum()))
+            # White space at either end of a text would run into that of its neighbours.
+            outer = {w for ws in split if ws for w in (ws[0], ws[-1]) if w != w.strip() or not aligner.b.by_word}
+            done, usable = aligner.align_all(list(numbers), {numbers[w] for w in outer})
+            owner = np.repeat(np.arange(len(texts)), sizes)
+            # One word that cannot be aligned leaves its whole text without tokens.
+            whole = np.bincount(owner[~usable[found]], minlength=len(texts)) == 0
+            found, owner, sizes = found[whole[owner]], owner[whole[owner]], np.where(whole, sizes, 0)
+            ends = np.cumsum(sizes)
+            totals = np.concatenate((np.zeros((1, 5), np.int64), np.cumsum(done.counts[found], 0)))
+            totals = totals[ends] - totals[ends - sizes]
+
+            # The links of each word, repeated for each text and time that it stands there.
+            pairs, link_pair = np.unique(done.link_pair, return_inverse=True)
+            per_word = np.bincount(done.link_word, minlength=len(numbers))
+            uses = per_word[found]
+            at = np.arange(uses.sum()) + np.repeat((np.cumsum(per_word) - per_word)[found] - np.cumsum(uses) + uses, uses)
+            keys, counts = np.unique(np.repeat(owner, uses) * max(1, len(pairs)) + link_pair[at], return_counts=True)
+            bounds = np.searchsorted(keys, np.arange(1, len(texts) + 1) * max(1, len(pairs)))
+            words = list(map(done.groups.__getitem__, found.tolist()))
+            columns = ["n_a", "n_b", "n_groups", "n_overlaps", "n_group_links"]
+            yield pd.DataFrame(
+                {"doc_id": batch["doc_id"].iloc[first : first + len(texts)].array}
+                | dict(zip(columns, totals.T))
+                | {
+                    "groups": [";".join(words[e - s : e]) for s, e in zip(sizes.tolist(), ends.tolist())],
+                    "pairs": _lists(pairs[keys % len(pairs)] if len(pairs) else keys, bounds),
+                    "uses": _lists(counts.astype(np.int32), bounds),
+                }
+            )
 
 
 class PairCounts(NamedTuple):
@@ -262,65 +272,33 @@ class PairCounts(NamedTuple):
     best: np.ndarray
 
 
-def pair_counts(texts: DataFrame, a_file: str, b_file: str) -> PairCounts:
-    """Counts over all `texts` (text). The result is small for any number of
-    texts: of two tokens that end at the same byte the shorter one is an ending
-    of the longer one, so there are no more pairs than the bytes of all tokens
-    in both vocabularies."""
-    counted = texts.mapInPandas(functools.partial(_count, a_file, b_file), COUNT_SCHEMA)
-    rows = counted.groupBy("a_id", "b_id").agg(F.sum("links").alias("links")).where("links > 0").toPandas()
-    rows["pair"] = rows["a_id"].to_numpy(np.int64) << 32 | rows["b_id"].to_numpy(np.int64)
-    rows = rows.sort_values("pair")
-    best = rows["links"] == rows.groupby("b_id")["links"].transform("max")
+def pair_counts(tokenised: DataFrame) -> PairCounts:
+    """Counts over all rows of `tokenised`. The result is small for any number
+    of texts: of two tokens that end at the same byte the shorter one is an
+    ending of the longer one, so there are no more pairs than the bytes of all
+    tokens in both vocabularies."""
+    used = tokenised.select(F.explode(F.arrays_zip("pairs", "uses")).alias("used"))
+    rows = used.groupBy(F.col("used.pairs").alias("pair")).agg(F.sum("used.uses").alias("links")).orderBy("pair").toPandas()
+    best = rows["links"] == rows.groupby(rows["pair"] & 0xFFFFFFFF)["links"].transform("max")
     return PairCounts(rows["pair"].to_numpy(np.int64), rows["links"].to_numpy(np.int64), best.to_numpy(bool))
 
 
-def _describe(a_file: str, b_file: str, shared, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rate(shared, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds up the counts of each text's links."""
     counts: PairCounts = shared.value
-    table = WordTable(*_tokenizers(a_file, b_file))
-    sums = np.zeros((0, 7), np.int64)
-    known_links = 0
     for batch in batches:
-        for first, texts in in_chunks(batch["text"]):
-            found, sizes = table.look_up(texts)
-            if len(sums) < len(table.groups):
-                # What the new words add to a text: their counts, best links and links of their pairs.
-                new = len(table.groups) - len(sums)
-                words, pairs = table.link_word[known_links:] - len(sums), table.link_pair[known_links:]
-                place = np.searchsorted(counts.pairs, pairs)
-                # A pair can be missing only if all texts that hold it cannot be aligned.
-                place = np.minimum(place, max(0, len(counts.pairs) - 1))
-                held = counts.pairs[place] == pairs if len(counts.pairs) else np.zeros(len(pairs), bool)
-                added = np.zeros((new, 7), np.int64)
-                added[:, :5] = table.counts[len(sums) :]
-                np.add.at(added[:, 5], words[held], counts.best[place[held]])
-                np.add.at(added[:, 6], words[held], counts.links[place[held]])
-                sums, known_links = np.concatenate((sums, added)), len(table.link_pair)
-            ends = np.cumsum(sizes)
-            totals = np.concatenate((np.zeros((1, 7), np.int64), np.cumsum(sums[found], 0)))
-            totals = totals[ends] - totals[ends - sizes]
-            words = list(map(table.groups.__getitem__, found.tolist()))
-            n_a, n_b, n_groups, overlaps, group_links, best, count_sum = totals.T
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"].iloc[first : first + len(texts)].array,
-                    "n_a": n_a,
-                    "n_b": n_b,
-                    "n_groups": n_groups,
-                    "n_links": n_groups,
-                    "n_best": best,
-                    "count_sum": count_sum,
-                    "n_overlaps": overlaps,
-                    "n_group_links": group_links,
-                    "groups": [";".join(words[e - s : e]) for s, e in zip(sizes.tolist(), ends.tolist())],
-                }
-            )
-            if table.full:
-                table.clear()
-                sums, known_links = np.zeros((0, 7), np.int64), 0
-
-
-def aligned_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
+        sizes = np.array([len(x) for x in batch["pairs"]], np.int64)
+        place = np.searchsorted(counts.pairs, np.concatenate([*batch["pairs"], np.zeros(0, np.int64)]))
+        uses = np.concatenate([*batch["uses"], np.zeros(0, np.int64)]).astype(np.int64)
+        ends = np.cumsum(sizes)
+        for name, value in (("n_best", counts.best[place] * uses), ("count_sum", counts.links[place] * uses)):
+            total = np.append(0, np.cumsum(value))
+            batch[name] = total[ends] - total[ends - sizes]
+        batch["n_links"] = batch["n_groups"]
+        yield batch.drop(columns=["pairs", "uses"])
+
+
+def aligned_tokens(docs: DataFrame, a_file: str, b_file: str, groups_as: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per row of `docs` (doc_id, text; other columns are ignored), for
     the tokens A of the byte-level BPE `a_file` and B of the sentencepiece model
     `b_file`. Both read the text after a space, special tokens as plain text.
@@ -333,8 +311,13 @@ def aligned_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     n_overlaps: pairs of tokens that share bytes. n_group_links: pairs in the
     same group.
 
+    Groups are several times as long as the text. Where a digest or a part of
+    them is enough, `groups_as` makes it from the column before it is stored.
+
     Null and empty texts, and texts that B does not give back byte for byte, have
     no tokens: all numbers are 0 and groups is ''."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc_text().alias("text"))
-    counts = docs.sparkSession.sparkContext.broadcast(pair_counts(rows.select("text"), a_file, b_file))
-    return rows.mapInPandas(functools.partial(_describe, a_file, b_file, counts), TEXT_SCHEMA)
+    tokenised = rows.mapInPandas(functools.partial(_tokenise, a_file, b_file), TOKEN_SCHEMA)
+    tokenised = written(tokenised.withColumn("groups", groups_as(F.col("groups"))) if groups_as else tokenised, "aligned-tokens")
+    counts = docs.sparkSession.sparkContext.broadcast(pair_counts(tokenised))
+    return tokenised.mapInPandas(functools.partial(_rate, counts), TEXT_SCHEMA)

@@ -144,10 +144,14 @@ def fill_in_middle(docs: DataFrame, seed: int = 1) -> DataFrame:
 
 def restored(output: str = "output", form: str = "form") -> Column:
     """The original text, from a rearranged one and its form."""
-    parts = F.split(F.col(output), "|".join(m.decode() for m in MARKS), -1)
-    first, second, middle = parts[1], parts[2], parts[3]
+    prefix, suffix, middle = (F.lit(m.decode()) for m in MARKS)
+
+    def part(mark: Column, following: Column) -> Column:
+        return F.split_part(F.split_part(F.col(output), following, F.lit(1)), mark, F.lit(2))
+
+    end = F.split_part(F.col(output), middle, F.lit(2))
     return (
-        F.when(F.col(form) == "psm", F.concat(first, middle, second))
-        .when(F.col(form) == "spm", F.concat(second, middle, first))
+        F.when(F.col(form) == "psm", F.concat(part(prefix, suffix), end, part(suffix, middle)))
+        .when(F.col(form) == "spm", F.concat(part(prefix, middle), end, part(suffix, prefix)))
         .otherwise(F.col(output))
     )

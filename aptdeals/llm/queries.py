@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aptdeals.llm import (
@@ -66,33 +66,31 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archived(table(spark, data_dir, "pages"))
 
 
-def _sha256(column: str):
-    return F.sha2(F.col(column).cast("binary"), 256)
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
 
 
 def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document is rearranged for filling in its middle, with digests
     of the result and of the text restored from it."""
     made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
-    restored = F.sha2(fill_in_middle.restored().cast("binary"), 256)
-    return made.select(
-        "doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256("output").alias("output_sha256"), restored.alias("restored_sha256")
-    )
+    digests = {"output_sha256": _sha256(F.col("output")), "restored_sha256": _sha256(fill_in_middle.restored())}
+    return made.withColumns(digests).drop("output")
 
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, with a digest of the groups."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     aligned = alignment.aligned_tokens(
-        table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+        table(spark, data_dir, "documents"), *files, groups_as=lambda groups: F.when(groups == "", "").otherwise(_sha256(groups))
     )
-    digest = F.when(F.col("groups") == "", "").otherwise(_sha256("groups"))
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    return aligned.withColumnRenamed("groups", "groups_sha256")
 
 
 def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that stand anywhere else."""
     kept = substring_dedup.without_repeated_passages(table(spark, data_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256(F.col("text")).alias("kept_sha256"))
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:

@@ -112,12 +112,12 @@ def plainly_aligned(texts: list, a_file: str, b_file: str) -> list:
     ]
 
 
-@pytest.mark.parametrize("known", [400_000, 20])
-def test_aligned_tokens(spark, monkeypatch, known):
+@pytest.mark.parametrize("chunk", [4_000_000, 200])
+def test_aligned_tokens(spark, monkeypatch, chunk):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     texts = made_up_texts(2)
     wanted = plainly_aligned(texts, *files)
-    monkeypatch.setattr(alignment, "KNOWN_WORDS", known)
+    monkeypatch.setattr(alignment, "CHUNK_CHARS", chunk)
     got = alignment.aligned_tokens(table(spark, list(enumerate(texts)), CLASHING), *files).collect()
     fields = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     assert [tuple(r[f] for f in fields) for r in sorted(got)] == wanted
