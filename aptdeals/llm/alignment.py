@@ -37,7 +37,7 @@ from aptdeals.llm.words import in_chunks
 #: How byte-level BPE tokenizers split a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of the texts whose words are aligned together.
-CHUNK_CHARS = 6_000_000
+CHUNK_CHARS = 2_000_000
 TOKEN_SCHEMA = (
     "doc_id long, n_a long, n_b long, n_groups long, n_overlaps long, n_group_links long, groups string,"
     " pairs array<long>, uses array<int>"
