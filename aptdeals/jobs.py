@@ -13,12 +13,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aptdeals.operators import analytics, clean, history, marts, merge, models, reports, requests, responses, source_check
-from aptdeals.plans import loads, publish
+from aptdeals.operators import (
+    analytics, clean, history, marts, merge, models, reports, requests, responses, source_check, valuation,
+)
+from aptdeals.plans import loads, publish, sync
 from aptdeals.plans.store import TradeStore
 from aptdeals.session import fresh_folder
 from aptdeals.sources.tables import Tables, table_path
 from aptdeals.streaming import loads as stream_loads
+from aptdeals.streaming import refresh
 from aptdeals.streaming import responses as stream_responses
 
 # Load time stamped on rows a job inserts, fixed so reruns are comparable.
@@ -299,6 +302,19 @@ def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_check.reconcile_store(t.trade_store, t.api_responses)
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_check.backfill_plan(Tables(spark, data_dir).api_responses)
+
+
+def sync_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table brought in line with the service's last answers, written
+    as a new state over the given table; marts republished."""
+    store = _fresh_store(spark, data_dir)
+    sync.sync_store(store, Tables(spark, data_dir).api_responses, LOAD_TS, fresh_folder(spark, "withdrawn"))
+    publish.write_marts(store.read(), fresh_folder(spark, "marts"))
+    return store.read()
+
+
 # --- analytics over the detail mart -------------------------------------------------
 
 def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +399,16 @@ def dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.Dashboard(spark).panels()
 
 
+def published_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures that loading all landed rows revises, between the marts
+    published before and after it."""
+    store, folder = _fresh_store(spark, data_dir), fresh_folder(spark, "marts")
+    old = publish.write_marts(store.read(), folder)
+    loads.load_raw(store, Tables(spark, data_dir).raw_trades, LOAD_TS, fresh_folder(spark, "rejects"))
+    new = publish.write_marts(store.read(), folder)
+    return publish.revised_figures(spark, folder, old, new)
+
+
 # --- backfill and refresh runs ----------------------------------------------------------
 
 # Districts the monthly refresh covers by default: the three central Seoul
@@ -467,6 +493,15 @@ def stream_parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table as given, kept current from api_responses read as a
+    stream; marts republished."""
+    store = _fresh_store(spark, data_dir)
+    stream = stream_responses.read_response_stream(spark, f"{data_dir}/api_responses.parque[t]")
+    refresh.stream_refresh(store, stream, fresh_folder(spark, "refresh"), LOAD_TS, marts_folder=fresh_folder(spark, "marts"))
+    return store.read()
+
+
 def table_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.table_count(Tables(spark, data_dir).trade_store)
 
@@ -489,6 +524,10 @@ def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.price_anomaly_model(_detail(spark, data_dir))
 
 
+def complex_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.complex_valuation(Tables(spark, data_dir).trade_store)
+
+
 def backfill_range_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill runs whose requested range yields no months: malformed
     bounds or a reversed range."""

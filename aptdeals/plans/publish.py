@@ -7,6 +7,7 @@ small results (KPIs, top ten, a page of the listing).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aptdeals.operators import marts, reports
+from aptdeals.plans.loads import LOAD_TRADES_SQL
+from aptdeals.plans.versions import Manifests
 
 DETAIL_VIEW = "v_apt_trade_detail"
 SUMMARY_VIEW = "v_monthly_region_summary"
@@ -31,21 +34,55 @@ def publish_marts(store: DataFrame, names: Mapping[str, str] | None = None) -> l
     return list(MART_NAMES)
 
 
-def write_marts(store: DataFrame, folder: str, names: Mapping[str, str] | None = None) -> None:
-    """Writes the three marts as Parquet tables below `folder`, replacing
-    earlier ones, so that other sessions and tools can read them."""
+def write_marts(store: DataFrame, folder: str, names: Mapping[str, str] | None = None) -> int:
+    """Writes the three marts as Parquet tables below `folder`, so that other
+    sessions and tools can read them, and returns their version. Readers see all
+    three change at once, when the last one is written; earlier versions stay."""
+    spark = store.sparkSession
+    manifests = Manifests(spark, folder)
+    before, _ = manifests.current()
+    part = f"version-{uuid.uuid4().hex[:12]}"
     detail = marts.trade_detail(store, names)
     tables = {DETAIL_VIEW: detail, SUMMARY_VIEW: marts.monthly_summary(detail), RANKED_VIEW: marts.ranked_trades(detail)}
     for name, mart in tables.items():
-        mart.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
+        mart.write.parquet(f"{folder.rstrip('/')}/{part}/{name}")
+    return manifests.publish({name: f"{part}/{name}" for name in tables}, after=before)
 
 
-def read_mart(spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
+def read_mart(spark: SparkSession, name: str, folder: str | None = None, version: int | None = None) -> DataFrame:
     """A published mart, whole, by name: the session's view, or the table that
-    `write_marts` put below `folder`."""
+    `write_marts` put below `folder`, in its newest or the given version. To read
+    several marts of one version, give the `mart_version` found before."""
     if name not in MART_NAMES:
         raise ValueError(f"unknown mart {name!r}; published marts are {MART_NAMES}")
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}") if folder else spark.table(name)
+    if folder is None:
+        return spark.table(name)
+    tables = Manifests(spark, folder).state(version)
+    if not tables:
+        raise ValueError(f"no marts were published in {folder}")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{tables[name]}")
+
+
+def mart_version(spark: SparkSession, folder: str) -> int:
+    """The version of the marts in force below `folder`; 0 before the first."""
+    return Manifests(spark, folder).current()[0]
+
+
+FIGURES = ["trade_count", "avg_price", "avg_price_per_pyeong", "max_price", "min_price"]
+
+
+def revised_figures(spark: SparkSession, folder: str, old: int, new: int) -> DataFrame:
+    """Months and districts whose published figures differ between two versions
+    of the marts, or which only the new one has, with the figures of both. A
+    group that the old version lacks had 0 trades and no other figures."""
+    group = ["deal_year", "deal_month", "sgg_nm"]
+    before, after = (
+        read_mart(spark, SUMMARY_VIEW, folder, version).select(*group, *[F.col(c).alias(f"{side}_{c}") for c in FIGURES])
+        for side, version in (("old", old), ("new", new))
+    )
+    both = after.join(before, group, "left").withColumn("old_trade_count", F.coalesce("old_trade_count", F.lit(0).cast("long")))
+    same = reduce(lambda a, b: a & b, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in FIGURES])
+    return both.where(~same).select(*group, *[f"old_{c}" for c in FIGURES], *[f"new_{c}" for c in FIGURES])
 
 
 def mart_counts(spark: SparkSession) -> DataFrame:
@@ -135,3 +172,15 @@ UNION ALL BY NAME SELECT 'trend' AS panel, * FROM ({reports.TREND_SERIES_SQL})
 UNION ALL BY NAME SELECT 'top' AS panel, * FROM top
 UNION ALL BY NAME SELECT 'listing' AS panel, {", ".join(reports.LISTING)} FROM ({marts.DETAIL_SQL})
 """
+
+# Reference SQL (DuckDB): monthly figures over trade_store that loading all raw rows changes.
+_BOTH_FIGURES = ", ".join([f"{c} AS old_{c}" for c in FIGURES])
+PUBLISHED_REVISIONS_SQL = f"""
+WITH o AS (SELECT deal_year, deal_month, sgg_nm, {_BOTH_FIGURES} FROM ({marts.MONTHLY_SUMMARY_SQL})),
+n AS (SELECT deal_year, deal_month, sgg_nm, {_BOTH_FIGURES.replace(" AS old_", " AS new_")}
+      FROM ({marts.MONTHLY_SUMMARY_SQL.replace("FROM trade_store", f"FROM ({LOAD_TRADES_SQL})")}))
+SELECT deal_year, deal_month, sgg_nm, coalesce(old_trade_count, 0) AS old_trade_count, {", ".join(f"old_{c}" for c in FIGURES[1:])},
+       {", ".join(f"new_{c}" for c in FIGURES)}
+FROM n LEFT JOIN o USING (deal_year, deal_month, sgg_nm)
+WHERE {" OR ".join(f"old_{c} IS DISTINCT FROM new_{c}" for c in FIGURES)}
+"""

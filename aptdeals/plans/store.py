@@ -1,17 +1,15 @@
-"""The stored trade table: Parquet partitioned by deal year and month.
-
-An upsert writes only the partitions a batch touches. Partitions that the
-table folder does not hold yet are written straight into it. Merged rows that
-replace stored ones are staged in a folder of their own first and then moved
-in with dynamic partition overwrite, so a partition is never read and
-overwritten by the same job. While that runs, a note in the table folder
-(`_merges`, hidden from readers) names the staged rows; an overwrite cut short
-is redone from them before the table is used again. The merge itself is
-idempotent, so rerunning a load also gives the same table.
-
-A table can stand on a snapshot: rows that are only read. A month's rows come
-from the snapshot until a merge writes that month to the table folder, so
-untouched months are never copied.
+"""The stored trade table: Parquet files by deal year and month.
+
+A merge writes the months that it touches to a folder of its own and then
+publishes a manifest that says which folder holds each month (see `versions`).
+So a reader sees the table before or after a merge, however long the merge takes
+and wherever it stops, and months without changes are never written again. The
+merge itself is idempotent: rerunning a load gives the same table.
+
+Months that no manifest names come from the table folder itself, so a plain
+partitioned Parquet folder can be used as it is. A table can also stand on a
+snapshot: rows that are only read, a month at a time, until a merge replaces
+that month.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from pyspark.sql import functions as F
 
 from aptdeals import schemas
 from aptdeals.operators.merge import collapse_batch, merge_into, partition_filter
-from aptdeals.session import fresh_folder, remove_folder
+from aptdeals.plans.versions import Manifests
 
 
 def rebalanced(df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
@@ -49,66 +47,29 @@ STORE_SORT = ["lawd_cd", "apt_name", "deal_date"]
 @dataclass
 class UpsertResult:
     touched: list[tuple[int, str]]
-    staged_at: str | None  # where replaced months were staged meanwhile
+    version: int  # the state of the table after the merge
     rejects_at: str | None
 
 
 class TradeStore:
-    """A trade table at `path`, partitioned by (deal_year, deal_month), with
-    the months it does not hold taken from `snapshot` (store columns), if given."""
+    """A trade table at `path`, with the months it does not hold taken from
+    `snapshot` (store columns), if given."""
 
     def __init__(self, spark: SparkSession, path: str, snapshot: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.snapshot = snapshot
+        self.manifests = Manifests(spark, self.path)
 
-    LOG_SCHEMA = "merge_id string, staged string, state string"
-
-    def _log_dir(self) -> str:
-        return f"{self.path}/_merges"
-
-    def _log(self, merge_id: str, staged: str, state: str) -> str:
-        note = f"{self._log_dir()}/{merge_id}-{state}"
-        self.spark.createDataFrame([(merge_id, staged, state)], self.LOG_SCHEMA).coalesce(1).write.json(note)
-        return note
-
-    def unfinished_merges(self) -> list[tuple[str, str]]:
-        """(merge id, staged folder) of merges staged but never finished."""
-        try:
-            log = self.spark.read.schema(self.LOG_SCHEMA).option("recursiveFileLookup", "true").json(self._log_dir())
-            rows = (
-                log.groupBy("merge_id", "staged")
-                .agg(F.max((F.col("state") == "done").cast("int")).alias("done"))
-                .where(F.col("done") == 0)
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        # One row per interrupted merge: a handful at most.
-        return [(r.merge_id, r.staged) for r in rows]
-
-    def recover(self) -> int:
-        """Finishes interrupted merges from their staged rows; returns how many."""
-        pending = self.unfinished_merges()
-        for merge_id, staged in pending:
-            self._overwrite_from(staged)
-            self._log(merge_id, staged, "done")
-        return len(pending)
-
-    def _overwrite_from(self, staged: str) -> None:
-        rows = self.spark.read.schema(schemas.TRADE_STORE).parquet(staged).select(*schemas.STORE_COLUMNS)
-        # Staged files already hold one table partition each, in store order.
-        (
-            rows.sortWithinPartitions(*schemas.PARTITION_COLUMNS, *STORE_SORT)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*schemas.PARTITION_COLUMNS)
-            .parquet(self.path)
-        )
+    def _plain(self) -> DataFrame:
+        """Rows in the table folder itself, outside the folders of merges."""
+        return self.spark.read.schema(schemas.TRADE_STORE).parquet(self.path).select(*schemas.STORE_COLUMNS)
 
     def exists(self) -> bool:
+        if self.manifests.current()[0]:
+            return True
         try:
-            self.spark.read.schema(schemas.TRADE_STORE).parquet(self.path).schema
+            self._plain().schema
             return True
         except AnalysisException:
             return False
@@ -117,16 +78,40 @@ class TradeStore:
         """Creates the table, empty, if absent; an existing table is left
         untouched. Returns True when it created the table."""
         if self.exists():
-            self.recover()
             return False
-        empty = self.spark.createDataFrame([], schemas.TRADE_STORE)
-        self._write(empty, mode="errorifexists")
+        self.manifests.publish({}, after=0)
         return True
 
+    def version(self) -> int:
+        """The number of the table's present state, for reading it again later."""
+        return self.manifests.current()[0]
+
+    def base(self) -> DataFrame:
+        """The rows that the table stands on, before any merge."""
+        return self._plain() if self.snapshot is None else self.snapshot.select(*schemas.STORE_COLUMNS)
+
+    def _month_folder(self, load: str, month: str) -> str:
+        year, month = month.split("-")
+        return f"{self.path}/_loads/load={load}/deal_year={int(year)}/deal_month={month}"
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The whole table in its present or an earlier state, columns in store
+        order; partition values are read as declared (month '01' stays text)."""
+        months = self.manifests.state(version)
+        if not months:
+            return self.base()
+        replaced = partition_filter([(int(m.split("-")[0]), m.split("-")[1]) for m in months])
+        base = self.base().where(~F.coalesce(replaced, F.lit(False)))
+        folders = [self._month_folder(load, month) for month, load in sorted(months.items()) if load]
+        if not folders:
+            return base
+        merged = self.spark.read.schema(schemas.TRADE_STORE).option("basePath", f"{self.path}/_loads").parquet(*folders)
+        return base.unionByName(merged.select(*schemas.STORE_COLUMNS))
+
     def register(self, name: str) -> None:
-        """Names the table in the session's catalog for SQL, or adds new months to
-        a name given before. Rows inserted there without a created_at take the
-        current time."""
+        """Names the table's present state in the session's catalog for SQL, or
+        moves a name given before on to it. Rows inserted there without a
+        created_at take the current time."""
         stamped = {"created_at": " DEFAULT current_timestamp()"}
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}{stamped.get(f.name, '')}" for f in schemas.TRADE_STORE)
         self.spark.sql(
@@ -134,35 +119,32 @@ class TradeStore:
             f" PARTITIONED BY ({', '.join(schemas.PARTITION_COLUMNS)}) LOCATION '{self.path}'"
         )
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-
-    def _written(self) -> DataFrame:
-        return self.spark.read.schema(schemas.TRADE_STORE).parquet(self.path).select(*schemas.STORE_COLUMNS)
-
-    def _written_months(self) -> list[tuple[int, str]]:
-        """The partitions in the table folder: at most 12 per year of deals."""
-        return [tuple(r) for r in self._written().select(*schemas.PARTITION_COLUMNS).distinct().collect()]
-
-    def read(self) -> DataFrame:
-        """The whole table, columns in store order; partition values are read
-        as declared (month '01' stays text)."""
-        if self.snapshot is None:
-            return self._written()
-        kept = self.snapshot.where(~F.coalesce(partition_filter(self._written_months()), F.lit(False)))
-        return kept.select(*schemas.STORE_COLUMNS).unionByName(self._written())
+        for month, load in self.manifests.state().items():
+            if not load:
+                continue
+            partition = "PARTITION (deal_year={}, deal_month='{}')".format(*month.split("-"))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition}")
+            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{self._month_folder(load, month)}'")
 
     def seed(self, rows: DataFrame) -> "TradeStore":
         """Writes `rows` (store columns) as the initial partitioned table."""
-        self._write(rows.select(*schemas.STORE_COLUMNS), mode="errorifexists")
+        if self.exists():
+            raise ValueError(f"{self.path} holds a table already")
+        self.replace_months(rows.select(*schemas.STORE_COLUMNS), [], after=0)
         return self
 
-    def _write(self, df: DataFrame, mode: str) -> None:
-        (
-            rebalanced(df, STORE_SORT)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*schemas.PARTITION_COLUMNS)
-            .parquet(self.path)
-        )
+    def replace_months(self, rows: DataFrame, months: list[tuple[int, str]], after: int) -> int:
+        """Writes whole months and puts them in the place of those that state
+        `after` has; of `months`, those without rows become empty. Returns the
+        number of the new state."""
+        load = uuid.uuid4().hex[:12]
+        folder = f"{self.path}/_loads/load={load}"
+        rebalanced(rows, STORE_SORT).write.partitionBy(*schemas.PARTITION_COLUMNS).parquet(folder)
+        written = self.spark.read.schema(schemas.TRADE_STORE).parquet(folder).select(*schemas.PARTITION_COLUMNS).distinct()
+        # At most 12 months per year of deals.
+        filled = {f"{r.deal_year}-{r.deal_month}": load for r in written.collect()}
+        emptied = {f"{year}-{month}": None for year, month in months}
+        return self.manifests.publish((self.manifests.state(after) if after else {}) | emptied | filled, after)
 
     def upsert(
         self,
@@ -175,54 +157,27 @@ class TradeStore:
 
         Rows without a deal date are written to `rejects_path` (replacing
         what a previous attempt of the same load wrote there) and are not
-        loaded. An empty batch writes nothing. Only partitions holding a key
-        of the batch are rewritten; every other partition is untouched."""
+        loaded. An empty batch writes nothing. Only months holding a key
+        of the batch are written; every other month keeps its files."""
         load_ts = load_ts or datetime.now(timezone.utc).replace(tzinfo=None)
-        self.recover()
-        rejects_at = None
         if rejects_path is not None:
-            rejects = cleaned.where(F.col("deal_date").isNull())
-            rejects.write.mode("overwrite").parquet(rejects_path)
-            rejects_at = rejects_path
-        # Kept for the two passes below (touched partitions, then the merge);
-        # spills to disk when large and is recomputed from lineage if an
-        # executor is lost.
+            cleaned.where(F.col("deal_date").isNull()).write.mode("overwrite").parquet(rejects_path)
+        # Kept for the passes below (touched months, then the merge); spills to
+        # disk when large and is recomputed from lineage if an executor is lost.
         collapsed = collapse_batch(cleaned, order).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self._merge(collapsed, load_ts, rejects_at)
+            # The touched months are bounded by the calendar (12 per year of
+            # deals), so they are safe to bring to the driver as a filter that
+            # prunes the table's files.
+            touched = [tuple(r) for r in collapsed.select(*schemas.PARTITION_COLUMNS).distinct().collect()]
+            version = self.version()
+            if touched:
+                merged = merge_into(self.read(version or None).where(partition_filter(touched)), collapsed, load_ts)
+                version = self.replace_months(merged, touched, after=version)
+            return UpsertResult(sorted(touched), version, rejects_path)
         finally:
             collapsed.unpersist()
 
-    def _merge(self, collapsed: DataFrame, load_ts, rejects_at) -> UpsertResult:
-        # The set of touched partitions is bounded by the calendar (12 per
-        # year of deals), so it is safe to bring to the driver as a filter
-        # that prunes the table's partition listing.
-        touched = [
-            (r[0], r[1])
-            for r in collapsed.select(*schemas.PARTITION_COLUMNS).distinct().collect()
-        ]
-        if not touched:
-            return UpsertResult([], None, rejects_at)
-        if set(touched).isdisjoint(self._written_months()):
-            known = self.snapshot if self.snapshot is not None else self.spark.createDataFrame([], schemas.TRADE_STORE)
-            merged = merge_into(known.where(partition_filter(touched)), collapsed, load_ts)
-            self._write(merged, mode="overwrite")
-            return UpsertResult(sorted(touched), None, rejects_at)
-        merged = merge_into(self.read().where(partition_filter(touched)), collapsed, load_ts)
-        staged = fresh_folder(self.spark, "staged-merge")
-        (
-            rebalanced(merged, STORE_SORT)
-            .write.mode("errorifexists")
-            .partitionBy(*schemas.PARTITION_COLUMNS)
-            .parquet(staged)
-        )
-        note = self._log(uuid.uuid4().hex, staged, "staged")
-        self._overwrite_from(staged)
-        # Both were made by this merge and are of no use once it is done.
-        for folder in (note, staged):
-            remove_folder(self.spark, folder)
-        return UpsertResult(sorted(touched), staged, rejects_at)
-
 
 # Reference SQL (DuckDB): an existing table is returned unchanged.
 ENSURE_TABLE_SQL = "SELECT * FROM trade_store"

@@ -69,9 +69,17 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-# The first resultCode element, wherever it stands; Spark's reader only takes
-# elements at a fixed place, and some error replies have an envelope of their own.
+# Spark's reader takes elements at fixed places only and stops at the end of the
+# root element. The rest of a document is judged by the patterns below.
+# Comments; character data, which may look like one, is kept.
+COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+# The first resultCode element, wherever it stands; some error replies have an envelope of their own.
 FIRST_RESULT_CODE = r"<resultCode(?:\s[^>]*)?>([^<]*)</resultCode"
+# One item element, wherever it stands.
+ITEM = r"(?s)<item(?:\s[^>]*)?(?:/>|(?<!/)>.*?</item\s*>)"
+# What may stand before the root element.
+PROLOG = r"(?s)^\s*<\?xml.*?\?>|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>"
+ROOT_END = "</response>"
 
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -80,6 +88,29 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+# A document put into an outer element: its root elements, and text beside them.
+ROOTS_SCHEMA = T.StructType(
+    [T.StructField("_VALUE", T.StringType()), T.StructField("root", T.ArrayType(T.StringType())), T.StructField(CORRUPT, T.StringType())]
+)
+
+
+def spread(responses: DataFrame) -> DataFrame:
+    """Parsing takes far more time than moving the bodies, so the rows of a table
+    whose files give fewer tasks than there are cores are spread over all
+    shuffle partitions. Larger tables are parsed where they are read."""
+    spark = responses.sparkSession
+    if responses.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return responses
+    return responses.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "response_id")
+
+
+def _one_root(text: Column) -> Column:
+    """Whether nothing but white space follows the root element of a document without comments."""
+    inner = F.regexp_replace(F.regexp_replace(text, PROLOG, ""), r"(?s)<\?.*?\?>", "")
+    outer = F.from_xml(F.concat(F.lit("<outer>"), inner, F.lit("</outer>")), ROOTS_SCHEMA, {**XML_OPTIONS, "wildcardColName": "root"})
+    beside = F.trim(F.coalesce(outer["_VALUE"], F.lit("")), F.lit(" \r\n\t"))
+    return outer[CORRUPT].isNull() & (F.size(outer["root"]) == 1) & (beside == "")
+
 
 def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
     """Adds `doc` (the parsed envelope), `result_code`, `status`, `items`,
@@ -88,26 +119,26 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
     status: no_reply (no HTTP status), http_error (not 200), malformed (no
     body, or not well-formed), rejected (any other result code), accepted.
 
-    Parsing takes far more time than moving the bodies, and a file may hold very
-    many of them in one block, so rows are spread by response_id first, over
-    all shuffle partitions: bodies compress so well that Spark would otherwise
-    judge them small and merge them into few tasks. Copies of a response meet
-    there too, so the deduplication after the parse needs no further shuffle."""
-    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    doc = F.from_xml(F.col(body), RESPONSE_SCHEMA, XML_OPTIONS)
-    # Columns of their own, so each scan of a body runs once however often the rules below use it.
-    # The reader stops at the end of the root element, after which no text may follow.
-    scanned = responses.repartition(tasks, "response_id").withColumns(
+    Items and the result code count wherever they stand. Most documents have them
+    in their usual places and end with the usual tag; only the others are looked
+    at more closely."""
+    # Columns of their own, so that each scan of a body runs once however often the rules below use it.
+    text = F.when(F.col(body).contains("<!--"), F.regexp_replace(F.col(body), COMMENT, "$1")).otherwise(F.col(body))
+    scanned = spread(responses).withColumns({"doc": F.from_xml(F.col(body), RESPONSE_SCHEMA, XML_OPTIONS), "_text": text})
+    tags = sum((F.length("_text") - F.length(F.replace(F.col("_text"), F.lit(t)))) / len(t) for t in ("<item>", "<item ", "<item/"))
+    none = F.array().cast(T.ArrayType(ITEM_SCHEMA))
+    usual_end = F.instr("_text", ROOT_END) + len(ROOT_END) > F.length(F.rtrim(F.col("_text"), F.lit(" \r\n\t")))
+    scanned = scanned.withColumns(
         {
-            "doc": doc,
-            "_closed": F.rtrim(F.col(body), F.lit(" \r\n\t")).endswith(">"),
-            "_first_code": F.when(F.col(body).contains("<resultCode"), F.regexp_extract(F.col(body), FIRST_RESULT_CODE, 1)),
+            "_parsed": F.coalesce(F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull(), F.lit(False)),
+            "_usual_end": F.col("_text").contains(ROOT_END) & usual_end,
+            "_first_code": F.when(F.col("_text").contains("<resultCode"), F.regexp_extract("_text", FIRST_RESULT_CODE, 1)),
+            "_tags": tags,
+            "_placed": F.concat(*[F.coalesce(F.col(at), none) for at in ("doc.body.items.item", "doc.body.item", "doc.item")]),
         }
     )
-    well_formed = F.col("_closed") & F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    in_place = F.col("doc.header.resultCode")
-    parsed = scanned.withColumn("_well_formed", F.coalesce(well_formed, F.lit(False)))
-    well_formed, elsewhere = F.col("_well_formed"), F.col("_first_code")
+    parsed = scanned.withColumn("_well_formed", F.when(F.col("_parsed"), F.col("_usual_end") | _one_root(F.col("_text"))).otherwise(F.lit(False)))
+    well_formed, elsewhere, in_place = F.col("_well_formed"), F.col("_first_code"), F.col("doc.header.resultCode")
     code = F.when(well_formed & elsewhere.isNotNull(), F.coalesce(F.nullif(elsewhere, F.lit("")), in_place, F.lit("")))
     status = (
         F.when(F.col("http_status").isNull(), F.lit("no_reply"))
@@ -117,8 +148,8 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
         .otherwise(F.lit("accepted"))
     )
     accepted = status == "accepted"
-    none = F.array().cast(T.ArrayType(ITEM_SCHEMA))
-    items = F.when(accepted, F.concat(*[F.coalesce(F.col(at), none) for at in ("doc.body.items.item", "doc.body.item", "doc.item")]))
+    anywhere = F.transform(F.regexp_extract_all("_text", F.lit(ITEM), F.lit(0)), lambda item: F.from_xml(item, ITEM_SCHEMA, XML_OPTIONS))
+    items = F.when(accepted, F.when(F.size("_placed") == F.col("_tags"), F.col("_placed")).otherwise(anywhere))
     return parsed.withColumns(
         {
             "result_code": code,
@@ -127,7 +158,7 @@ def parse_documents(responses: DataFrame, body: str = "body") -> DataFrame:
             "item_count": F.when(accepted, F.size(items)).otherwise(F.lit(0)),
             "total_count": F.when(accepted, F.trim(F.col("doc.body.totalCount")).try_cast("int")),
         }
-    ).drop("_closed", "_first_code", "_well_formed")
+    ).drop("_text", "_parsed", "_usual_end", "_first_code", "_tags", "_placed", "_well_formed")
 
 
 def item_fields(item: Column) -> list[Column]:

@@ -126,8 +126,9 @@ def test_partition_rewrite_keeps_other_rows(spark, store):
 
 def test_empty_batch_writes_nothing(spark, store):
     empty = raw_frame(spark).where(F.lit(False))
+    before = store.version()
     result = store.upsert(clean.clean_raw(empty), load_ts=TS2)
-    assert result.touched == [] and result.staged_at is None
+    assert result.touched == [] and result.version == store.version() == before
 
 
 def test_loading_in_parts_equals_loading_at_once(spark):
@@ -143,22 +144,6 @@ def test_loading_in_parts_equals_loading_at_once(spark):
     assert whole.read().columns == STORE_COLUMNS
 
 
-def test_interrupted_overwrite_is_finished_from_staged_rows(spark, store):
-    before = store.read().count()
-    merged = store.read().unionByName(
-        store.read().where(F.col("apt_name") == "A").withColumn("price", F.lit(160000))
-    )
-    staged = fresh_folder(spark, "staged-merge")
-    merged.write.partitionBy("deal_year", "deal_month").parquet(staged)
-    # The merge was staged and logged, then the process stopped before the overwrite.
-    store._log("m1", staged, "staged")
-    assert store.unfinished_merges() == [("m1", staged)]
-    again = TradeStore(spark, store.path)
-    assert again.ensure() is False
-    assert again.unfinished_merges() == []
-    assert again.read().count() == before + 1
-
-
 def test_hot_key_in_a_batch(spark):
     from aptdeals import schemas
 
