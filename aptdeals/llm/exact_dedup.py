@@ -18,7 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aptdeals.llm.tables import doc_text, written
+from aptdeals.llm.tables import doc_text, unused_names, written
 
 #: The directory's finest prefix: 65,536 buckets at most.
 MAX_DEPTH = 16
@@ -99,9 +99,9 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that stay, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    digest = F.sha2(F.encode(lower_ascii(doc_text()), "UTF-8"), 256)
-    keyed = docs.withColumn("kept_text", digest)
-    same = keyed["doc_id"].cast("long").eqNullSafe(kept["kept_id"]) & (keyed["kept_text"] == kept["kept_text"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_text"]).select(*docs.columns)
+    """The rows of `docs` that stay, with all their columns, whatever their names."""
+    digest, kept_id, kept_text = unused_names(docs, 3)
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias(kept_id), F.col("text_sha256").alias(kept_text))
+    keyed = docs.withColumn(digest, F.sha2(F.encode(lower_ascii(doc_text()), "UTF-8"), 256))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col(kept_text))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)

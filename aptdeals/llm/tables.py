@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,9 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
 def doc_text(column: str = "text"):
     """A text column as string, null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def unused_names(df: DataFrame, count: int) -> list[str]:
+    """Column names that `df` does not have, for columns of one's own beside any others."""
+    taken = {c.lower() for c in df.columns}
+    return list(itertools.islice((n for n in map("own_{}".format, itertools.count()) if n not in taken), count))

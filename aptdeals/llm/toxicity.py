@@ -288,7 +288,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     (doc_id, toxic) covers, with shared counts from all rows. Rows with a null
     id or label are not labelled; of repeated labels the largest counts.
     Without labelled rows every text scores the same."""
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_SHARE))
     letters = written(letter_evidence(written(word_counts(docs, labels.where(part > 0)), "word-counts")), "letter-evidence")
