@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aptdeals import schemas
+from aptdeals.operators.keyfilter import may_match
 from aptdeals.operators.merge import collapse_batch, merge_into, partition_filter
 from aptdeals.plans.versions import Manifests
 
@@ -44,6 +45,10 @@ def rebalanced(df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
 STORE_SORT = ["lawd_cd", "apt_name", "deal_date"]
 
 
+# A batch is small when its months hold so many times more rows than it has keys.
+SMALL_BATCH = 4
+
+
 @dataclass
 class UpsertResult:
     touched: list[tuple[int, str]]
@@ -172,12 +177,24 @@ class TradeStore:
             touched = [tuple(r) for r in collapsed.select(*schemas.PARTITION_COLUMNS).distinct().collect()]
             version = self.version()
             if touched:
-                merged = merge_into(self.read(version or None).where(partition_filter(touched)), collapsed, load_ts)
-                version = self.replace_months(merged, touched, after=version)
+                stored = self.read(version or None).where(partition_filter(touched))
+                version = self.replace_months(merged_months(stored, collapsed, load_ts), touched, after=version)
             return UpsertResult(sorted(touched), version, rejects_path)
         finally:
             collapsed.unpersist()
 
 
+def merged_months(stored: DataFrame, collapsed: DataFrame, load_ts) -> DataFrame:
+    """`merge_into`, but for a batch with few keys the stored rows that match
+    none of them go around the join, so that a large month is not shuffled for
+    a few late sales."""
+    keys = collapsed.count()
+    marked = may_match(stored, collapsed, keys) if keys * SMALL_BATCH <= stored.count() else None
+    if marked is None:
+        return merge_into(stored, collapsed, load_ts)
+    others = marked.where("not _may_match").select(*schemas.STORE_COLUMNS)
+    return merge_into(marked.where("_may_match"), collapsed, load_ts).unionByName(others)
+
+
 # Reference SQL (DuckDB): an existing table is returned unchanged.
 ENSURE_TABLE_SQL = "SELECT * FROM trade_store"
