@@ -18,6 +18,8 @@ from aptdeals.schemas import KEY
 PYEONG_M2 = 3.3058
 # Price units (10,000 KRW) in one eok (100 million KRW).
 EOK_UNITS = 10000.0
+# Price units in one of the bands in which prices are ranked.
+PRICE_BAND = 4096
 
 DETAIL_COLUMNS = [
     "lawd_cd",
@@ -151,11 +153,17 @@ def summary_report(detail: DataFrame) -> DataFrame:
 
 def price_ranks(detail: DataFrame) -> DataFrame:
     """Dense rank of each distinct price within its district, highest first.
-    Ranking distinct (district, price) pairs keeps the window small even when
-    one district holds most of the trades."""
-    prices = detail.select("sgg_nm", "price").distinct()
-    w = Window.partitionBy("sgg_nm").orderBy(F.desc("price"))
-    return prices.withColumn("rank_in_sgg", F.dense_rank().over(w).cast("long"))
+    Prices are ranked inside bands of fixed width, and each band starts after
+    the prices of all dearer bands. So no task sorts the prices of a whole
+    district, and a window never holds more rows than a band has prices or a
+    district has bands."""
+    prices = detail.select("sgg_nm", "price").distinct().withColumn("band", F.floor(F.col("price") / PRICE_BAND))
+    dearer = Window.partitionBy("sgg_nm").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = prices.groupBy("sgg_nm", "band").agg(F.count(F.lit(1)).alias("n"))
+    bands = bands.select("sgg_nm", "band", F.coalesce(F.sum("n").over(dearer), F.lit(0)).alias("before"))
+    in_band = F.row_number().over(Window.partitionBy("sgg_nm", "band").orderBy(F.desc("price")))
+    ranked = prices.withColumn("place", in_band).join(bands, ["sgg_nm", "band"])
+    return ranked.select("sgg_nm", "price", (F.col("before") + F.col("place")).alias("rank_in_sgg"))
 
 
 def ranked_trades(detail: DataFrame) -> DataFrame:
