@@ -102,9 +102,12 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     gone = small_side(written(gone, "repeated-lines"), 200_000)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), doc_text().alias("text"))
     rows = rows.withColumn("text_id", F.xxhash64("doc_id", "text")).join(gone, "text_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
+    # Exploding a one-element array keeps Spark from splitting the text again for each line.
+    to_cut = F.when(F.col("gone").isNotNull(), F.split("text", "\n"))
+    rows = rows.withColumn("lines", F.explode(F.array(to_cut)))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     return rows.select(
         "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda n: F.get("lines", n)), "\n")).alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"),
     )

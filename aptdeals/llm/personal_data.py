@@ -10,6 +10,7 @@ and types together. It is trained on made-up sentences.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import hashlib
 import random
@@ -256,14 +257,31 @@ def trained_field(sentences: int = 1500, seed: int = 11) -> SpanField:
     return field
 
 
+class Covered:
+    """The places that some spans, sorted by start, cover."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end, _ in spans:
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        n = bisect.bisect_right(self.ends, start)
+        return n < len(self.ends) and self.starts[n] < end
+
+
 def learned_spans(text: str, known: list[Span], field: SpanField) -> list[Span]:
-    """Entities of the learned kinds that touch none of the `known` spans."""
-    found = []
+    """Entities of the learned kinds that touch none of the `known` spans, which are sorted by start."""
+    covered, found = Covered(known), []
     for tokens in number_stretches(text):
-        free = [t for t in tokens if not any(s < t[1] and t[0] < e for s, e, _ in known)]
-        if free:
+        if not all(covered.touches(*t) for t in tokens):
             found += [s for s in field.best(text, tokens) if s[2] in LEARNED_KINDS]
-    return [s for s in found if not any(a < s[1] and s[0] < b for a, b, _ in known)]
+    return [s for s in found if not covered.touches(s[0], s[1])]
 
 
 def joined(spans: list[Span]) -> str:
