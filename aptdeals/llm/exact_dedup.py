@@ -1,11 +1,15 @@
 """Exact duplicates through an extendible-hash index kept in shared files.
 
-Every text has a 64-bit key. Rows with the same key form a chain in which the
-texts themselves are compared, so two texts share an entry only when they are
-equal byte for byte. The index directory starts with one bucket and doubles
-until no bucket holds more entries than its capacity: a bucket that is not
-overfull keeps its shorter key prefix. Buckets are key ranges; each is sorted
-and written by one task, and documents find their entry by key.
+Every distinct text has one entry in the index, under a 64-bit key. Entries lie
+in buckets, and a directory says which bucket holds the keys with each prefix.
+The directory doubles, so tells longer prefixes apart, until no bucket holds more
+entries than its capacity; a bucket that is not overfull keeps its shorter
+prefix. Buckets are key ranges, each sorted and written by one task.
+
+Documents are looked up by way of the directory: the prefix of their key leads to
+a bucket, and there their key and digest lead to the entry. Texts whose keys
+collide form a chain of entries, told apart by the texts themselves when the
+index is built, so two texts share an entry only when they are equal byte for byte.
 
 Copies are combined before the shuffle, so a text that a third of all rows
 share reaches the index as one row per task.
@@ -13,16 +17,21 @@ share reaches the index as one row per task.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aptdeals.llm.tables import doc_text, unused_names, written
+from aptdeals.llm.tables import doc_text, small_side, unused_names, written
 
-#: The directory's finest prefix: 65,536 buckets at most.
-MAX_DEPTH = 16
-BUCKET_CAPACITY = 500_000
+#: Entries of a bucket, some 10 MB.
+BUCKET_CAPACITY = 100_000
+KEY_BITS = 63
+#: How often the directory doubles beyond the size that evenly spread keys need.
+#: Keys that agree even then stay in one longer chain.
+MORE_BITS = 8
 
 
 def lower_ascii(text: Column) -> Column:
@@ -33,40 +42,70 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
-def grow_directory(loads: dict[int, int], capacity: int, max_depth: int = MAX_DEPTH) -> list[tuple[int, int]]:
-    """(first finest cell, prefix length) of each bucket, in key order, for
-    `loads`: entries by key prefix of `max_depth` bits. Overfull buckets are
-    split in two until they fit or the prefix has its full length."""
-    buckets, ready = [(0, 0)], []
-    while buckets:
-        split = []
-        for start, depth in buckets:
-            width = 1 << (max_depth - depth)
-            held = sum(n for cell, n in loads.items() if start <= cell < start + width)
-            if held > capacity and depth < max_depth:
-                split += [(start, depth + 1), (start + width // 2, depth + 1)]
-            else:
-                ready.append((start, depth))
-        buckets = split
+def split_buckets(loads: dict[int, int], depth: int, capacity: int) -> list[tuple[int, int]]:
+    """(first cell, prefix length) of each bucket in key order, for `loads`:
+    entries by key prefix of `depth` bits, its cell. Overfull buckets are split
+    in two until they fit or hold a single cell."""
+    cells = sorted(loads)
+    before = list(itertools.accumulate((loads[c] for c in cells), initial=0))
+    ready, waiting = [], [(0, 0)]
+    while waiting:
+        start, own = waiting.pop()
+        width = 1 << (depth - own)
+        held = before[bisect.bisect_left(cells, start + width)] - before[bisect.bisect_left(cells, start)]
+        if held > capacity and own < depth:
+            waiting += [(start, own + 1), (start + width // 2, own + 1)]
+        else:
+            ready.append((start, own))
     return sorted(ready)
 
 
-def build_index(rows: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
-    """One entry per distinct text of `rows` (entry_key, content, doc_id):
-    bucket, entry_key, text_sha256, keep_id (largest doc_id) and group_size."""
+def key_prefix(bits: int) -> Column:
+    """The first `bits` bits of the key, from 0 to 63."""
+    return F.shiftrightunsigned(F.shiftrightunsigned("entry_key", 1), KEY_BITS - bits)
+
+
+def grow_directory(entries: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """The directory for `entries` (entry_key), a table of cell and bucket, and
+    the prefix length of its cells."""
+
+    def counted(rows: DataFrame, bits: int) -> dict[int, int]:
+        # Two to four cells for each full bucket.
+        return dict(map(tuple, rows.groupBy(key_prefix(bits)).count().collect()))
+
+    depth = min(KEY_BITS, (entries.count() // capacity).bit_length() + 1)
+    loads = counted(entries, depth)
+    longest = min(KEY_BITS, depth + MORE_BITS)
+    overfull = [cell for cell, n in loads.items() if n > capacity]
+    if overfull:
+        finer = counted(entries.where(key_prefix(depth).isin(overfull)), longest)
+        loads = {cell << (longest - depth): n for cell, n in loads.items() if n <= capacity} | finer
+        depth = longest
+    buckets = split_buckets(loads, depth, capacity)
+    bits = max(own for _, own in buckets)
+    rows = [(n, start >> (depth - bits), (start >> (depth - bits)) + (1 << (bits - own)) - 1) for n, (start, own) in enumerate(buckets)]
+    ranges = entries.sparkSession.createDataFrame(rows, "bucket long, first long, last long")
+    return written(ranges.select(F.explode(F.sequence("first", "last")).alias("cell"), "bucket"), "text-directory"), bits
+
+
+def build_index(rows: DataFrame, capacity: int = BUCKET_CAPACITY) -> tuple[DataFrame, DataFrame, int]:
+    """The index of the distinct texts of `rows` (entry_key, content, doc_id):
+    bucket, entry_key, text_sha256, keep_id (largest doc_id) and group_size;
+    with its directory and the prefix length of that."""
     entries = written(
         rows.groupBy("entry_key", "content")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select("entry_key", F.sha2(F.encode("content", "UTF-8"), 256).alias("text_sha256"), "keep_id", "group_size"),
         "text-entries",
     )
-    cell = F.shiftrightunsigned("entry_key", 64 - MAX_DEPTH).cast("int")
-    loads = {r[0]: r[1] for r in entries.groupBy(cell.alias("cell")).count().collect()}
-    directory = grow_directory(loads, capacity)
-    starts = F.array(*[F.lit(start) for start, _ in directory])
-    bucket = F.size(F.filter(starts, lambda start: start <= cell)) - 1
-    placed = entries.withColumn("bucket", bucket)
-    return written(placed.repartitionByRange("bucket", "entry_key").sortWithinPartitions("bucket", "entry_key"), "text-index")
+    directory, bits = grow_directory(entries, capacity)
+    placed = in_buckets(entries, directory, bits)
+    return written(placed.repartitionByRange("bucket").sortWithinPartitions("bucket", "entry_key"), "text-index"), directory, bits
+
+
+def in_buckets(keyed: DataFrame, directory: DataFrame, bits: int) -> DataFrame:
+    """`keyed` (entry_key) with the bucket that the directory names for each key."""
+    return keyed.withColumn("cell", key_prefix(bits)).join(small_side(directory), "cell").drop("cell")
 
 
 def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
@@ -79,14 +118,15 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
     other; a group that has only null ids keeps one of its rows."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), lower_ascii(doc_text()).alias("content"))
     rows = rows.withColumn("entry_key", F.xxhash64("content"))
-    index = build_index(rows, capacity).drop("bucket")
+    index, directory, bits = build_index(rows, capacity)
     found = (
         rows.select("doc_id", "entry_key", F.sha2(F.encode("content", "UTF-8"), 256).alias("text_sha256"))
         .groupBy("doc_id", "entry_key", "text_sha256")
         .agg(F.count(F.lit(1)).alias("repeats"))
     )
     return (
-        found.join(index, ["entry_key", "text_sha256"])
+        in_buckets(found, directory, bits)
+        .join(index, ["bucket", "entry_key", "text_sha256"])
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
         .select(
             "doc_id",

@@ -41,7 +41,7 @@ def test_exact_duplicates(spark):
 
 def test_directory_doubles_until_buckets_fit():
     loads = {0: 5, 1: 5, 40_000: 3}
-    buckets = exact_dedup.grow_directory(loads, 6)
+    buckets = exact_dedup.split_buckets(loads, 16, 6)
     starts = [s for s, _ in buckets] + [1 << 16]
     assert starts[:2] == [0, 1] and sum(1 << (16 - d) for _, d in buckets) == 1 << 16
     assert all(sum(n for c, n in loads.items() if a <= c < b) <= 6 for a, b in itertools.pairwise(starts))
