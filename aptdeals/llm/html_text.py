@@ -12,6 +12,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -43,20 +44,65 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSE_LIKE = frozenset("li dt dd tr td th option p".split())
 
-Block = tuple[str, tuple[str, ...]]
+#: The text of a block and the slots that its path of tags, classes and ids sets.
+Block = tuple[str, tuple[int, ...]]
+
+
+class _OpenTags:
+    """The tags that are open at a place of a page. Names are hashed into slots
+    when a tag opens, so a block costs the same however many tags are open."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, tuple[int, ...]]] = []
+        self.open: Counter[str] = Counter()
+        self.uses: Counter[int] = Counter()
+
+    def push(self, tag: str, names: list[str]) -> None:
+        slots = tuple(zlib.crc32(name.encode()) % PATH_SLOTS for name in (tag, *names))
+        self.stack.append((tag, slots))
+        self.open[tag] += 1
+        self.uses.update(slots)
+
+    def cut(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            tag, slots = self.stack.pop()
+            self.open[tag] -= 1
+            for slot in slots:
+                self.uses[slot] -= 1
+                if not self.uses[slot]:
+                    del self.uses[slot]
+
+    def close(self, tag: str) -> None:
+        if self.open[tag]:
+            while self.stack[-1][0] != tag:
+                self.cut(len(self.stack) - 1)
+            self.cut(len(self.stack) - 1)
+
+    def close_implied(self, tag: str) -> None:
+        """Closes what the opening of a block element ends without a closing tag."""
+        for depth in range(len(self.stack) - 1, -1, -1):
+            above = self.stack[depth][0]
+            if above == "p" or above == tag and tag in _CLOSE_LIKE:
+                self.cut(depth)
+            if above not in _CLOSE_LIKE or above in ("p", tag):
+                return
+
+    def path(self) -> tuple[int, ...]:
+        innermost = self.stack[-1][0] if self.stack else ""
+        return (*self.uses, zlib.crc32(f"in {innermost}".encode()) % PATH_SLOTS)
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text of each block, white space turned into single spaces, with the
-    names of the tags around it and the words of their classes and ids."""
+    tags around it and the words of their classes and ids."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    tags = _OpenTags()
     text: list[str] = []
 
-    def close() -> None:
+    def end_block() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            blocks.append((joined, tuple(name for _, names in stack for name in names)))
+            blocks.append((joined, tags.path()))
         text.clear()
 
     at = 0
@@ -68,25 +114,17 @@ def page_blocks(page: str) -> list[Block]:
             continue
         if tag == "br":
             text.append(" ")
-        if tag not in _INLINE:
-            close()
+        if tag in _INLINE:
+            continue
+        end_block()
         if mark[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
-        elif tag not in _INLINE:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == "p" or stack[depth][0] == tag and tag in _CLOSE_LIKE:
-                    del stack[depth:]
-                    break
-                if stack[depth][0] not in _CLOSE_LIKE:
-                    break
-            if tag not in _VOID:
-                words = [w for found in _NAMES.findall(mark[4]) for w in _NAME_PARTS.findall("".join(found).lower())]
-                stack.append((tag, (tag, *(f".{w}" for w in words))))
+            tags.close(tag)
+            continue
+        tags.close_implied(tag)
+        if tag not in _VOID:
+            tags.push(tag, [f".{w}" for found in _NAMES.findall(mark[4]) for w in _NAME_PARTS.findall("".join(found).lower())])
     text.append(page[at:])
-    close()
+    end_block()
     return blocks
 
 
@@ -96,8 +134,7 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     if not blocks:
         return out
     for row, (_, path) in zip(out, blocks):
-        for name in path:
-            row[zlib.crc32(name.encode()) % PATH_SLOTS] = 1
+        row[list(path)] = 1
     words, ends = word_hashes([text for text, _ in blocks])
     counts = np.diff(ends, prepend=0)
     places = np.repeat(np.arange(len(blocks)), counts) * WORD_SLOTS + (words % np.uint64(WORD_SLOTS)).astype(np.int64)
@@ -228,8 +265,29 @@ def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
             inside = f'<a href="/x">{inside}</a>'
         return f"<{tag}>{inside}" + (f"</{tag}>" if tag != "p" or rng.random() < 0.8 else "")
 
-    def aside() -> str:
-        tag = rng.choice(list(_ASIDES))
+    def several(tag: str, main: bool, low: int, high: int, most: int) -> str:
+        return "".join(leaf(tag, main, low, high) for _ in range(rng.randint(1, most)))
+
+    def comments() -> str:
+        """Readers' comments under a heading that says so."""
+        outer = rng.choice(("section", "div", "div", "aside"))
+        names = " ".join(rng.sample(_ASIDES["section"].split(), rng.randint(1, 2)))
+        inside = ""
+        if rng.random() < 0.8:
+            truth.append(False)
+            said = rng.choice(("{} comments", "Comments", "{} comment", "Comments ({})", "{} replies", "{} responses", "Leave a reply", "Discussion"))
+            level = rng.choice(("h2", "h3", "h4", "p", "div"))
+            inside = f"<{level}>{said.format(rng.randint(1, 90))}</{level}>"
+        for _ in range(rng.randint(1, 6)):
+            each = rng.choice(('div class="comment"', "li", "article", 'article class="comment"', "div"))
+            who = leaf(rng.choice(("h4", "div", "header", "footer")), False, 1, 4) if rng.random() < 0.6 else ""
+            inside += f"<{each}>{who}{several('p', False, 2, 60, 2)}</{each.split()[0]}>"
+        return f'<{outer} {rng.choice(("class", "id"))}="{names}">{inside}</{outer}>'
+
+    def aside(inner: bool = False) -> str:
+        tag = rng.choice([t for t in _ASIDES if not (inner and t == "header")])
+        if tag == "section" and rng.random() < 0.7:
+            return comments()
         names = " ".join(rng.sample(_ASIDES[tag].split(), rng.randint(1, 2)))
         named = f' {rng.choice(("class", "id"))}="{names}"' if tag in ("div", "section") or rng.random() < 0.5 else ""
         outer = tag if rng.random() < 0.6 or not named else "div"
@@ -237,26 +295,49 @@ def made_up_page(rng: random.Random) -> tuple[str, list[bool]]:
         if kind == "list" or tag == "nav":
             inside = "<ul>" + "".join(leaf("li", False, 1, 3) for _ in range(rng.randint(2, 9))) + "</ul>"
         elif kind == "text":
-            inside = "".join(leaf(rng.choice(("p", "div", "h3", "p")), False, 2, 40) for _ in range(rng.randint(1, 5)))
+            inside = "".join(leaf(rng.choice(("p", "div", "h1", "h3", "p", "td", "dd")), False, 2, 40) for _ in range(rng.randint(1, 5)))
         else:
             truth.append(False)
             inside = rng.choice(("&copy; ", "", "")) + words(2, 25)
         return f"<{outer}{named}>{inside}</{outer}>"
 
+    def heading() -> str:
+        """The title of an article, often in a header of its own with a date or an author."""
+        if rng.random() < 0.6:
+            return leaf(rng.choice(("h1", "h1", "h2")), True, 1, 12)
+        named = rng.choice(("", "", ' class="entry-header"', ' class="article-header"', ' class="post-header"'))
+        title = leaf(rng.choice(("h1", "h1", "h2")), True, 1, 12)
+        return f"<header{named}>{title}{several('p', True, 1, 12, 2) if rng.random() < 0.5 else ''}</header>"
+
+    def table() -> str:
+        caption = leaf("caption", True, 1, 8) if rng.random() < 0.3 else ""
+        head = f"<thead><tr>{several('th', True, 1, 2, 4)}</tr></thead>" if rng.random() < 0.5 else ""
+        rows = "".join(f"<tr>{several(rng.choice(('td', 'td', 'th')), True, 1, 4, 4)}</tr>" for _ in range(rng.randint(1, 5)))
+        return f"<table>{caption}{head}{rng.choice(('', '<tbody>'))}{rows}</table>"
+
     def article() -> str:
         tag = rng.choice(("article", "article", "main", "div", "section"))
         named = f' class="{"-".join(rng.sample(_MAIN, rng.randint(1, 2)))}"' if tag in ("div", "section") or rng.random() < 0.3 else ""
-        inside = leaf(rng.choice(("h1", "h1", "h2")), True, 1, 12) if rng.random() < 0.9 else ""
+        inside = heading() if rng.random() < 0.9 else ""
         for _ in range(rng.choice((1, 2, 4, 8, 20))):
             part = rng.random()
-            if part < 0.8:
+            if part < 0.7:
                 inside += leaf("p", True, 1, 80)
-            elif part < 0.9:
-                inside += leaf(rng.choice(("h2", "h3", "blockquote", "pre", "div")), True, 1, 20)
+            elif part < 0.78:
+                inside += leaf(rng.choice(("h2", "h3", "h4", "blockquote", "pre", "div")), True, 1, 20)
+            elif part < 0.84:
+                kind = rng.choice(("ul", "ol"))
+                inside += f"<{kind}>{several('li', True, 1, 20, 5)}</{kind}>"
+            elif part < 0.89:
+                inside += table()
+            elif part < 0.93:
+                inside += "<dl>" + "".join(leaf("dt", True, 1, 3) + several("dd", True, 1, 20, 2) for _ in range(rng.randint(1, 4))) + "</dl>"
             elif part < 0.96:
-                inside += "<ul>" + "".join(leaf("li", True, 1, 20) for _ in range(rng.randint(2, 5))) + "</ul>"
+                inside += f'<figure><img src="/i.png">{leaf("figcaption", True, 1, 15)}</figure>'
             else:
-                inside += aside()
+                inside += aside(inner=True)
+        if rng.random() < 0.1:
+            inside += comments()
         return f"<{tag}{named}>{inside}</{tag}>"
 
     truth.append(False)
