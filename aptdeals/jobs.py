@@ -18,6 +18,7 @@ from aptdeals.operators import (
 )
 from aptdeals.plans import loads, publish, sync
 from aptdeals.plans.store import TradeStore
+from aptdeals.plans.totals import MonthlyTotals
 from aptdeals.session import fresh_folder
 from aptdeals.sources.tables import Tables, table_path
 from aptdeals.streaming import loads as stream_loads
@@ -409,6 +410,16 @@ def published_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.revised_figures(spark, folder, old, new)
 
 
+def maintained_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly summary after the newest landed batch is loaded: the totals of
+    the stored table plus those of the sales that the batch adds."""
+    totals = MonthlyTotals(_fresh_store(spark, data_dir), fresh_folder(spark, "monthly-totals"))
+    raw = Tables(spark, data_dir).raw_trades
+    batch = raw.where(F.col("batch_id") == F.lit(newest_batch_id(raw)))
+    totals.load(clean.clean_raw(batch), LOAD_TS, ["src_seq"], fresh_folder(spark, "rejects"))
+    return totals.summary()
+
+
 # --- backfill and refresh runs ----------------------------------------------------------
 
 # Districts the monthly refresh covers by default: the three central Seoul

@@ -15,6 +15,7 @@ that month.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -27,6 +28,7 @@ from aptdeals import schemas
 from aptdeals.operators.keyfilter import may_match
 from aptdeals.operators.merge import collapse_batch, merge_into, partition_filter
 from aptdeals.plans.versions import Manifests
+from aptdeals.schemas import KEY
 
 
 def rebalanced(df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
@@ -54,6 +56,7 @@ class UpsertResult:
     touched: list[tuple[int, str]]
     version: int  # the state of the table after the merge
     rejects_at: str | None
+    replaced: int  # the state that the merge started from
 
 
 class TradeStore:
@@ -157,43 +160,55 @@ class TradeStore:
         load_ts: datetime | None = None,
         order: list[str] | None = None,
         rejects_path: str | None = None,
+        on_added: Callable[[DataFrame], None] | None = None,
     ) -> UpsertResult:
         """Merges a cleaned batch (see `clean_raw`) into the table.
 
         Rows without a deal date are written to `rejects_path` (replacing
         what a previous attempt of the same load wrote there) and are not
         loaded. An empty batch writes nothing. Only months holding a key
-        of the batch are written; every other month keeps its files."""
+        of the batch are written; every other month keeps its files.
+
+        `on_added` is given the sales of the batch that the table lacks, before the
+        merge is published. It must use them before it returns."""
         load_ts = load_ts or datetime.now(timezone.utc).replace(tzinfo=None)
         if rejects_path is not None:
             cleaned.where(F.col("deal_date").isNull()).write.mode("overwrite").parquet(rejects_path)
         # Kept for the passes below (touched months, then the merge); spills to
         # disk when large and is recomputed from lineage if an executor is lost.
         collapsed = collapse_batch(cleaned, order).persist(StorageLevel.MEMORY_AND_DISK)
+        held = [collapsed]
         try:
             # The touched months are bounded by the calendar (12 per year of
             # deals), so they are safe to bring to the driver as a filter that
             # prunes the table's files.
             touched = [tuple(r) for r in collapsed.select(*schemas.PARTITION_COLUMNS).distinct().collect()]
-            version = self.version()
+            version = replaced = self.version()
             if touched:
                 stored = self.read(version or None).where(partition_filter(touched))
-                version = self.replace_months(merged_months(stored, collapsed, load_ts), touched, after=version)
-            return UpsertResult(sorted(touched), version, rejects_path)
+                candidates, others = split_by_match(stored, collapsed)
+                if on_added:
+                    if others is not None:
+                        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+                        held.append(candidates)
+                    on_added(collapsed.join(candidates.select(*KEY), KEY, "left_anti"))
+                merged = merge_into(candidates, collapsed, load_ts)
+                version = self.replace_months(merged if others is None else merged.unionByName(others), touched, after=version)
+            return UpsertResult(sorted(touched), version, rejects_path, replaced)
         finally:
-            collapsed.unpersist()
+            for rows in held:
+                rows.unpersist()
 
 
-def merged_months(stored: DataFrame, collapsed: DataFrame, load_ts) -> DataFrame:
-    """`merge_into`, but for a batch with few keys the stored rows that match
-    none of them go around the join, so that a large month is not shuffled for
-    a few late sales."""
+def split_by_match(stored: DataFrame, collapsed: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows that a batch may match, and the others, which can go around
+    the join, so that a large month is not shuffled for a few late sales. A batch
+    with many keys gets all rows and None."""
     keys = collapsed.count()
     marked = may_match(stored, collapsed, keys) if keys * SMALL_BATCH <= stored.count() else None
     if marked is None:
-        return merge_into(stored, collapsed, load_ts)
-    others = marked.where("not _may_match").select(*schemas.STORE_COLUMNS)
-    return merge_into(marked.where("_may_match"), collapsed, load_ts).unionByName(others)
+        return stored, None
+    return marked.where("_may_match").select(*schemas.STORE_COLUMNS), marked.where("not _may_match").select(*schemas.STORE_COLUMNS)
 
 
 # Reference SQL (DuckDB): an existing table is returned unchanged.
