@@ -61,11 +61,12 @@ def archive_records(pages: DataFrame) -> DataFrame:
         F.lit(_END),
     )
     block_size = F.octet_length(http) + F.when(revisit, F.lit(0)).otherwise(F.col("size"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     header = F.concat(
         F.lit(f"WARC/1.1{_END}"),
         _field("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         _field("WARC-Record-ID", F.coalesce(_record_id(F.col("page_id")), F.lit("<urn:page:none>"))),
-        _field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _field("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _field("WARC-Target-URI", F.col("uri")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         _field("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
@@ -87,7 +88,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     a response and the others as revisits of it; smaller payloads are stored
     every time. A null html is an empty payload. A page_id that repeats with
     its payload gives a response each time. An archive holds a partition of the
-    join by digest, which adaptive execution keeps near its advisory size."""
+    join by digest, which adaptive execution keeps near its advisory size. A file
+    is one gzip stream; tools that seek to single records need it compressed
+    again with a member for each record."""
     archive_records(pages).write.option("lineSep", _END * 2).option("compression", "gzip").text(folder)
 
 
