@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aptdeals import jobs
 from aptdeals.operators import clean, marts
 from aptdeals.plans.store import TradeStore
+from aptdeals.schemas import API_RESPONSES
 from aptdeals.session import fresh_folder
 from aptdeals.streaming import loads as stream_loads
 from aptdeals.streaming import responses as stream_responses
@@ -87,3 +88,22 @@ def test_stream_parse_restart_drops_copies(spark, sf001):
     assert stream_responses.count_malformed(spark, bad) == malformed > 0
     n = stream_responses.read_items(spark, items)
     assert n.count() == n.select("response_id", "item_pos").distinct().count() == len(brute.parse_responses(sf001))
+
+
+def test_stream_parse_caches_no_documents(spark, monkeypatch):
+    # Made-up answers: two items, one cut off, none, and a copy of the one cut off.
+    item = "<item><aptNm>A</aptNm></item>"
+    bodies = {1: f"<response><body>{item}{item}</body></response>", 2: "<response><body>", 3: "<response></response>"}
+    rows = [(n, 1, "11110", "202511", 1, 1, 200, None, None, 1, bodies[n]) for n in (1, 2, 3, 2)]
+    landing = fresh_folder(spark, "answers")
+    _landing_with(spark, landing, spark.createDataFrame(rows, API_RESPONSES), "part=1")
+    cached = []
+    for method in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(0)), method, lambda frame, *level: cached.append(frame.columns) or frame)
+    items, bad = fresh_folder(spark, "items"), fresh_folder(spark, "bad")
+    stream = stream_responses.read_response_stream(spark, landing)
+    stream_responses.stream_parse_responses(stream, items, bad, fresh_folder(spark, "ck"))
+    found = stream_responses.read_items(spark, items).select("response_id", "item_pos", "apt_name").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "A"), (1, 2, "A")]
+    assert stream_responses.count_malformed(spark, bad) == 1
+    assert cached == []
